@@ -47,19 +47,24 @@ def education_level(column: str = "Education") -> Column:
     return expr.cast("int")
 
 
-def add_features(df: DataFrame, as_of: dt.date | str = config.DEFAULT_AS_OF) -> DataFrame:
-    """Append TotalSpend, TotalPurchases, TotalCampaignsAccepted, EducationLevel,
-    CustomerTenure (days from the join date to `as_of`) and Age (year of `as_of`
-    minus birth year).  A join date that is not a valid day-first date fails."""
+def derived_columns(as_of: dt.date | str = config.DEFAULT_AS_OF) -> dict[str, Column]:
+    """Expressions of the six derived features over raw export columns."""
     day = date_literal(as_of)
-    return df.withColumns({
+    return {
         "TotalSpend": null_safe_sum(SPEND_COLUMNS).cast("bigint"),
         "TotalPurchases": null_safe_sum(PURCHASE_COLUMNS).cast("bigint"),
         "TotalCampaignsAccepted": null_safe_sum(CAMPAIGN_COLUMNS).cast("bigint"),
         "EducationLevel": education_level(),
         "CustomerTenure": F.datediff(day, parse_day_first(F.col("Dt_Customer"))).cast("int"),
         "Age": (F.year(day) - F.col("Year_Birth")).cast("bigint"),
-    })
+    }
+
+
+def add_features(df: DataFrame, as_of: dt.date | str = config.DEFAULT_AS_OF) -> DataFrame:
+    """Append TotalSpend, TotalPurchases, TotalCampaignsAccepted, EducationLevel,
+    CustomerTenure (days from the join date to `as_of`) and Age (year of `as_of`
+    minus birth year).  A join date that is not a valid day-first date fails."""
+    return df.withColumns(derived_columns(as_of))
 
 
 def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -101,7 +101,7 @@ def spend_ranking(labelled: DataFrame) -> DataFrame:
                       "segment_id", "segment_name", "avg_spend")
 
 
-def name_by_spend(labelled: DataFrame, catalog: DataFrame, saved_rank=None,
+def name_by_spend(labelled: DataFrame, catalog: DataFrame,
                   segment: str = "segment_id") -> DataFrame:
     """Bind catalogue names to segments by observed mean-spend rank.
 
@@ -112,13 +112,10 @@ def name_by_spend(labelled: DataFrame, catalog: DataFrame, saved_rank=None,
     order = Window.orderBy(F.col("avg_spend").desc(), F.col(segment).asc())
     ranked = per.withColumn("observed_rank", F.row_number().over(order).cast("int"))
     names = catalog.select(F.col("spend_rank").alias("observed_rank"), "segment_name")
-    named = ranked.join(names, on="observed_rank", how="left").withColumn(
+    return ranked.join(names, on="observed_rank", how="left").withColumn(
         "segment_name",
         F.coalesce(F.col("segment_name"),
                    F.concat(F.lit("Segment "), F.col("observed_rank").cast("string"))))
-    if saved_rank is not None:
-        named = named.withColumn("saved_rank", saved_rank)
-    return named
 
 
 def comparative_metrics(labelled: DataFrame) -> DataFrame:
