@@ -101,6 +101,25 @@ def nearest_center(coords: list[Column], centers: dict) -> Column:
     return F.when(complete, nearest).cast("int")
 
 
+def nearest_center_compact(coords: list[Column], centers: dict) -> Column:
+    """As nearest_center, as one array expression whose size does not grow with k.
+
+    Used when many labellings are computed in one projection (a k sweep),
+    where the unrolled form would exceed the generated-code size limit.
+    """
+    ids = sorted(centers)
+    x = F.array(*[c.cast("double") for c in coords])
+    table = F.array(*[F.array(*[F.lit(float(v)) for v in centers[j]]) for j in ids])
+    id_of = F.array(*[F.lit(int(j)) for j in ids])
+
+    def dist(center):
+        return F.aggregate(F.zip_with(x, center, lambda a, b: (a - b) * (a - b)),
+                           F.lit(0.0), lambda acc, v: acc + v)
+
+    best = F.array_min(F.transform(table, lambda c, i: F.struct(dist(c).alias("d"), i.alias("i"))))
+    return F.element_at(id_of, best.getField("i") + 1).cast("int")
+
+
 def nearest_distance(coords: list[Column], centers: dict) -> Column:
     """Squared distance to the nearest centre."""
     return F.least(*[squared_distance(coords, centers[j]) for j in sorted(centers)])

@@ -35,16 +35,23 @@ def engineered(spark: SparkSession, folder: str, as_of: dt.date | str = config.D
     return features.engineer_features(cleaned(spark, folder, income_limit).table, as_of)
 
 
+def model_ready_from(eng: DataFrame, k: int = config.N_FEATURES) -> tuple[DataFrame, list[str], DataFrame]:
+    """ID plus the k highest-variance features of an engineered table, in
+    ascending variance; also the ordered feature list and the top-k table."""
+    top = selection.top_variance_features(selection.variance_ranking(eng), k)
+    names = selection.feature_list(top)
+    return eng.select("ID", *names), names, top
+
+
 def model_ready(spark: SparkSession, folder: str, as_of: dt.date | str = config.DEFAULT_AS_OF,
                 k: int = config.N_FEATURES) -> tuple[DataFrame, list[str], DataFrame]:
-    """ID plus the k highest-variance features in ascending variance.
+    """Model-ready table of the export in `folder`.
 
-    Returns the model-ready table, the ordered feature list and the top-k table.
+    The engineered table is written once, so the variance ranking and the
+    model-ready projection read it instead of repeating the cleaning shuffle.
     """
-    eng = engineered(spark, folder, as_of)
-    top = selection.top_variance_features(selection.variance_ranking(eng), k)
-    names = selection.feature_list(top)
-    return eng.select("ID", *names), names, top
+    eng = storage.materialise(engineered(spark, folder, as_of), storage.scratch_path(spark, "engineered"))
+    return model_ready_from(eng, k)
 
 
 # ---------------------------------------------------------------- profiling
