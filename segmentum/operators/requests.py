@@ -22,7 +22,10 @@ BODY_FIELDS = ["income", "age", "recency", "total_spend", "total_purchases",
                "num_web_visits_month", "num_deals_purchases", "customer_tenure"]
 DECIMAL_FIELDS = {"income", "total_spend"}
 
-BODY_SCHEMA = StructType([StructField(f, StringType()) for f in BODY_FIELDS])
+# The extra field receives the text of a body that is not well-formed JSON.
+CORRUPT = "_corrupt_body"
+BODY_SCHEMA = StructType([StructField(f, StringType()) for f in BODY_FIELDS]
+                         + [StructField(CORRUPT, StringType())])
 
 
 def distinct_requests(df: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
     may be sent as text.  Extra keys are ignored.  Typed fields are NULL unless
     the body is valid; `error` is NULL exactly when it is valid.
     """
-    parsed = F.from_json(F.col(body), BODY_SCHEMA)
+    parsed = F.from_json(F.col(body), BODY_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
     typed, problems = {}, []
     for f in BODY_FIELDS:
         text = parsed.getField(f)
@@ -47,7 +50,9 @@ def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
         kind = "a finite number" if f in DECIMAL_FIELDS else "a finite whole number"
         problems.append(F.when(text.isNull(), F.lit(f"{f}: missing or null"))
                         .when(value.isNull(), F.lit(f"{f}: not {kind}")))
-    error = F.when(parsed.isNull(), F.lit("body: not a JSON object")).otherwise(F.coalesce(*problems))
+    is_object = (parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+                 & F.ltrim(F.col(body)).startswith("{"))
+    error = F.when(~is_object, F.lit("body: not a JSON object")).otherwise(F.coalesce(*problems))
     with_error = df.withColumn("error", error)
     valid = F.col("error").isNull()
     return with_error.withColumns({"valid": valid, **{f: F.when(valid, v) for f, v in typed.items()}})

@@ -9,7 +9,7 @@ aggregation by segment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentum import config
@@ -291,3 +291,83 @@ def save_and_reload_model(spark: SparkSession, folder: str,
     if loaded.where(F.col("model_id") == F.lit(model_id)).limit(1).count() == 0:
         raise ValueError(f"unknown model_id {model_id}")
     return loaded
+
+
+def segment_analytics_report(spark: SparkSession, folder: str,
+                             model_id: int = config.DEFAULT_MODEL_ID) -> DataFrame:
+    """The nested analytics document, one row.
+
+    total_customers, num_segments, model_info (algorithm, features used,
+    silhouette estimated from a bounded probe sample, PCA variance explained),
+    segments (per-segment figures with catalogue fields, revenue and action,
+    ordered by id) and key_insights (comparative findings computed from the
+    segment rows).  One aggregation by segment feeds everything; the document
+    is assembled from k rows.
+    """
+    labelled, model = labelled_customers(spark, folder, model_id)
+    feats = list(model.features)
+    sil = evaluation.silhouette_sampled(labelled, "ID", feats, _labelling(model)).first()
+    pca = evaluation.fit_pca(labelled, feats)
+    per = labelled.groupBy("segment_id").agg(
+        *[F.first(c).alias(c) for c in
+          ["segment_name", "color", "icon", "description", "strategy", "traits", "action"]],
+        F.count(F.lit(1)).alias("count"),
+        F.avg("Income").alias("avg_income"), F.avg("TotalSpend").alias("avg_spend"),
+        F.avg("TotalPurchases").alias("avg_purchases"),
+        F.avg("NumWebVisitsMonth").alias("avg_web_visits"),
+        F.avg("NumDealsPurchases").alias("avg_deals"), F.avg("Age").alias("avg_age"),
+        F.sum("TotalSpend").alias("revenue"), F.sum("NumDealsPurchases").alias("deals"),
+        F.sum("TotalPurchases").alias("purchases"))
+    everyone = Window.partitionBy()
+    derived = per.select(
+        "*",
+        (100.0 * F.col("count") / F.sum("count").over(everyone)).alias("percentage"),
+        F.coalesce(F.try_divide(100.0 * F.col("revenue"), F.sum("revenue").over(everyone)),
+                   F.lit(0.0)).alias("revenue_pct"),
+        F.try_divide(F.col("avg_spend"), F.min("avg_spend").over(everyone)).alias("spend_ratio"),
+        F.try_divide(100.0 * F.col("deals"), F.col("purchases")).alias("deal_share_pct"),
+        F.rank().over(Window.orderBy(F.col("avg_web_visits").desc())).alias("web_visit_rank"),
+        F.row_number().over(Window.orderBy(F.col("avg_spend").desc(), "segment_id")).alias("spend_position"),
+    )
+    segment = F.struct(
+        F.col("segment_id").alias("id"), F.col("segment_name").alias("name"), "count",
+        F.bround("percentage", 1).alias("percentage"), F.bround("avg_income", 0).alias("avg_income"),
+        F.bround("avg_spend", 0).alias("avg_spend"), F.bround("avg_purchases", 1).alias("avg_purchases"),
+        F.bround("avg_web_visits", 1).alias("avg_web_visits"), F.bround("avg_deals", 2).alias("avg_deals"),
+        F.bround("avg_age", 0).alias("avg_age"), "color", "icon", "description", "strategy", "traits",
+        F.col("revenue").cast("bigint").alias("revenue"), F.bround("revenue_pct", 1).alias("revenue_pct"),
+        "action")
+
+    def insight(title, detail, kind):
+        return F.struct(F.lit(title).alias("title"), detail.alias("detail"), F.lit(kind).alias("type"))
+
+    def top(column: str):
+        return F.max_by(F.col(column), -F.col("spend_position"))
+
+    insights = F.array(
+        insight("Spend gap",
+                F.format_string("%s spend %.1fx as much as the lowest-spending segment",
+                                top("segment_name"), top("spend_ratio")), "revenue"),
+        insight("Revenue concentration",
+                F.format_string("%s are %.1f%% of customers but bring %.1f%% of revenue",
+                                top("segment_name"), top("percentage"), top("revenue_pct")), "revenue"),
+        insight("Deal seekers",
+                F.format_string("%s make %.1f%% of their purchases on a deal",
+                                F.max_by("segment_name", "deal_share_pct"), F.max("deal_share_pct")),
+                "behaviour"),
+        insight("Most site visits",
+                F.format_string("%s visit the site most, %.1f times a month",
+                                F.max_by("segment_name", "avg_web_visits"), F.max("avg_web_visits")),
+                "engagement"),
+    )
+    model_info = F.struct(
+        F.lit("K-Means").alias("algorithm"), F.lit(len(feats)).alias("features_used"),
+        F.lit(sil["silhouette"] if sil else None).cast("double").alias("silhouette_score"),
+        F.lit(float(sum(pca.explained_ratio[:2]))).alias("pca_variance_explained"))
+    return derived.agg(
+        F.sum("count").cast("bigint").alias("total_customers"),
+        F.count(F.lit(1)).alias("num_segments"),
+        model_info.alias("model_info"),
+        F.sort_array(F.collect_list(segment)).alias("segments"),
+        insights.alias("key_insights"),
+    )
