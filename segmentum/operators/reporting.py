@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from segmentum import config
 
-_ALL = Window.partitionBy()
+
+def _everyone():
+    """A window over all rows (used on k-row aggregates only)."""
+    return Window.partitionBy()
 
 
 def segment_sizes(labelled: DataFrame, segment: str = "segment_id") -> DataFrame:
@@ -55,7 +58,7 @@ def segment_summary(labelled: DataFrame) -> DataFrame:
     )
     return per.select(
         "segment_id", "segment_name", "customers",
-        F.bround(100.0 * F.col("customers") / F.sum("customers").over(_ALL), 1).alias("customer_pct"),
+        F.bround(100.0 * F.col("customers") / F.sum("customers").over(_everyone()), 1).alias("customer_pct"),
         F.bround("avg_income", 0).alias("avg_income"),
         F.bround("avg_spend", 0).alias("avg_spend"),
         F.bround("avg_age", 0).alias("avg_age"),
@@ -71,7 +74,7 @@ def revenue_share(labelled: DataFrame) -> DataFrame:
         F.first("segment_name").alias("segment_name"),
         F.sum("TotalSpend").cast("bigint").alias("revenue"),
     )
-    total = F.sum("revenue").over(_ALL)
+    total = F.sum("revenue").over(_everyone())
     return per.select(
         "segment_id", "segment_name", "revenue",
         F.coalesce(F.try_divide(100.0 * F.col("revenue"), total), F.lit(0.0)).alias("revenue_pct"),
@@ -131,7 +134,7 @@ def comparative_metrics(labelled: DataFrame) -> DataFrame:
     by_visits = Window.orderBy(F.col("visits").desc())
     return per.select(
         "segment_id", "segment_name",
-        F.try_divide(F.col("avg_spend"), F.min("avg_spend").over(_ALL)).alias("spend_ratio"),
+        F.try_divide(F.col("avg_spend"), F.min("avg_spend").over(_everyone())).alias("spend_ratio"),
         F.try_divide(100.0 * F.col("deals"), F.col("purchases")).alias("deal_share_pct"),
         F.rank().over(by_visits).cast("int").alias("web_visit_rank"),
     )
