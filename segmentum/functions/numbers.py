@@ -20,26 +20,26 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def finite_decimal(text: Column) -> Column:
+def finite_decimal(text: Column, stripped: bool = False) -> Column:
     """The double written by `text`, or NULL unless it is a finite decimal.
 
     `text` is either the literal text of a JSON number or the content of a
     JSON string; NaN, infinities, overflow such as 1e400, thousands
     separators and words all give NULL.
     """
-    t = strip_text(text)
+    t = text if stripped else strip_text(text)
     value = t.try_cast("double")
     ok = t.rlike(DECIMAL_TEXT) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(ok, value)
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: Column, stripped: bool = False) -> Column:
     """The bigint written by `text`, or NULL unless it is a finite whole number.
 
     `45`, `"45"` and `45.0` give 45; `45.5` and values beyond the bigint range
     give NULL.
     """
-    value = finite_decimal(text)
+    value = finite_decimal(text, stripped)
     return F.when(value == F.floor(value), value.try_cast("bigint"))
 
 

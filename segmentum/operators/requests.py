@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from segmentum import config
 from segmentum.functions.dates import seconds_between, utc_day
-from segmentum.functions.numbers import finite_decimal, whole_number
+from segmentum.functions.numbers import finite_decimal, strip_text, whole_number
 
 # Body fields in request order; the two money fields are decimals, the others
 # are whole-number counts.
@@ -40,22 +40,34 @@ def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
     spelling) with finite numeric values, whole for the count fields; numbers
     may be sent as text.  Extra keys are ignored.  Typed fields are NULL unless
     the body is valid; `error` is NULL exactly when it is valid.
+
+    The work is staged in separate projections (parse once, strip each field
+    once, then type and check), so the JSON parser and the text clean-up run
+    once per row rather than once per reference.
     """
-    parsed = F.from_json(F.col(body), BODY_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    typed, problems = {}, []
+    parsed = df.withColumn("_body", F.from_json(F.col(body), BODY_SCHEMA,
+                                                {"columnNameOfCorruptRecord": CORRUPT}))
+    texts = parsed.withColumns({
+        "_object": (F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT}").isNull()
+                    & F.ltrim(F.col(body)).startswith("{")),
+        **{f"_raw_{f}": F.col(f"_body.{f}") for f in BODY_FIELDS},
+        **{f"_txt_{f}": strip_text(F.col(f"_body.{f}")) for f in BODY_FIELDS},
+    }).drop("_body")
+    values = texts.withColumns({
+        f"_val_{f}": (finite_decimal(F.col(f"_txt_{f}"), stripped=True) if f in DECIMAL_FIELDS
+                      else whole_number(F.col(f"_txt_{f}"), stripped=True))
+        for f in BODY_FIELDS
+    })
+    problems = []
     for f in BODY_FIELDS:
-        text = parsed.getField(f)
-        value = finite_decimal(text) if f in DECIMAL_FIELDS else whole_number(text)
-        typed[f] = value
         kind = "a finite number" if f in DECIMAL_FIELDS else "a finite whole number"
-        problems.append(F.when(text.isNull(), F.lit(f"{f}: missing or null"))
-                        .when(value.isNull(), F.lit(f"{f}: not {kind}")))
-    is_object = (parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
-                 & F.ltrim(F.col(body)).startswith("{"))
-    error = F.when(~is_object, F.lit("body: not a JSON object")).otherwise(F.coalesce(*problems))
-    with_error = df.withColumn("error", error)
-    valid = F.col("error").isNull()
-    return with_error.withColumns({"valid": valid, **{f: F.when(valid, v) for f, v in typed.items()}})
+        problems.append(F.when(F.col(f"_raw_{f}").isNull(), F.lit(f"{f}: missing or null"))
+                        .when(F.col(f"_val_{f}").isNull(), F.lit(f"{f}: not {kind}")))
+    error = F.when(~F.col("_object"), F.lit("body: not a JSON object")).otherwise(F.coalesce(*problems))
+    checked = values.withColumn("error", error).withColumn("valid", F.col("error").isNull())
+    out = checked.withColumns({f: F.when(F.col("valid"), F.col(f"_val_{f}")) for f in BODY_FIELDS})
+    helpers = [c for c in out.columns if c.startswith(("_raw_", "_txt_", "_val_"))] + ["_object"]
+    return out.drop(*helpers)
 
 
 def event_time(sent: str = "sent_at", received: str = "received_at") -> Column:
