@@ -68,8 +68,9 @@ def score_profile_batch(spark: SparkSession, folder: str,
     their reason to a quarantine table.
     """
     model = saved_model(spark, folder, model_id)
-    parsed = parsed_requests(spark, folder)
     path = storage.scratch_path(spark, f"scored-requests-{model_id}")
+    # Written once, so the quarantine and the scored output share one parse.
+    parsed = storage.materialise(parsed_requests(spark, folder), f"{path}/parsed")
     parsed.where(~F.col("valid")).select("request_id", "source", "received_at", "body", "error") \
         .write.mode("overwrite").parquet(f"{path}/quarantine")
     scored = score_parsed(parsed, model, segment_catalog(spark, folder))
