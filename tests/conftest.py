@@ -15,6 +15,7 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("segmentum-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
