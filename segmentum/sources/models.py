@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentum.sources.tables import MODEL_COLUMNS, bind_by_name
 
 
-def save_model(model_rows: DataFrame, path: str) -> None:
-    """Write the model's rows to `path`, replacing an older copy."""
-    bind_by_name(model_rows, MODEL_COLUMNS).coalesce(1).write.mode("overwrite").parquet(path)
+def save_model(model_rows: DataFrame, path: str, replace: bool = True) -> None:
+    """Write the model's rows to `path`; an older copy is replaced when `replace`."""
+    mode = "overwrite" if replace else "errorifexists"
+    bind_by_name(model_rows, MODEL_COLUMNS).coalesce(1).write.mode(mode).parquet(path)
 
 
 def load_model_rows(spark: SparkSession, primary: str, fallback: str | None = None) -> DataFrame:

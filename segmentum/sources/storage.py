@@ -34,11 +34,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as Parquet to `path` and read it back.
+    """Write `df` as Parquet to a new `path` and read it back.
 
     This cuts the lineage at a table in shared storage: iterative work that
     follows (k-means, sweeps) re-reads the table instead of recomputing the
     shuffle that produced it, and a lost executor costs only a file read.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

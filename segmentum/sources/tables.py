@@ -167,11 +167,11 @@ def read_segment_catalog(spark: SparkSession, path: str) -> DataFrame:
     return bind_by_name(spark.read.parquet(path), CATALOG_COLUMNS)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a stage table as CSV with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a stage table as CSV with a header; replaces earlier output only on request."""
+    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write a stage table as Parquet, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write a stage table as Parquet; replaces earlier output only on request."""
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
