@@ -123,7 +123,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
                             F.coalesce(F.col("doc_id").cast("double"), F.lit(-1.0)).alias("order"))
     count = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.approxQuantile("order", [i / count for i in range(1, count)], 0.1 / count)
-    bounds = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    bounds = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
     ranged = (Bucketizer(splits=bounds, inputCol="order", outputCol="range").transform(rows)
               .withColumn("range", F.col("range").cast("int")))
     # The first document of each range also closes the range that comes before it.

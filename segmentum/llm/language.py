@@ -22,7 +22,7 @@ HIDDEN, WINDOW = 8, 96
 #: The network learns from at most so many documents of each language, chosen
 #: by a hash of their ids, and so many windows of each document.
 TRAINING_DOCUMENTS, TRAINING_WINDOWS = 800, 6
-BATCH, EPOCHS, RATE = 256, 4, 0.01
+BATCH, STEPS, RATE = 256, 300, 0.01
 #: Windows that are labelled together.
 WINDOWS_AT_ONCE = 2048
 _LETTER = re.compile(r"[^\W\d_]")
@@ -101,16 +101,13 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: int) -> dict[str,
     model, random = _start(languages), np.random.default_rng(11)
     mean = {k: np.zeros_like(v) for k, v in model.items()}
     square = {k: np.zeros_like(v) for k, v in model.items()}
-    step = 0
-    for _ in range(EPOCHS):
-        order = random.permutation(len(windows))
-        for start in range(0, len(order), BATCH):
-            some, step = order[start:start + BATCH], step + 1
-            for name, slope in _gradients(model, np.ascontiguousarray(windows[some].T), labels[some]).items():
-                mean[name] = 0.9 * mean[name] + 0.1 * slope
-                square[name] = 0.99 * square[name] + 0.01 * slope ** 2
-                move = mean[name] / (1 - 0.9 ** step) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
-                model[name] = (model[name] - RATE * move).astype(np.float32)
+    for step in range(1, STEPS + 1):
+        some = random.integers(0, len(windows), BATCH)
+        for name, slope in _gradients(model, np.ascontiguousarray(windows[some].T), labels[some]).items():
+            mean[name] = 0.9 * mean[name] + 0.1 * slope
+            square[name] = 0.99 * square[name] + 0.01 * slope ** 2
+            move = mean[name] / (1 - 0.9 ** step) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-8)
+            model[name] = (model[name] - RATE * move).astype(np.float32)
     return model
 
 

@@ -5,11 +5,10 @@ that agree on a whole band of the signature share a bucket and become
 candidates; a candidate pair is linked only if its full sets are similar
 enough.  Linked documents form groups.
 
-No step works on all pairs of a bucket at once.  In each round every bucket
-compares its members with a few pivots only; members that are already in the
-same group need no further comparison.  Buckets leave the work once all that
-remains in them is one group, so a large group of copies costs a few
-comparisons for each member.
+Each bucket first compares its members with one document only, its most central
+one.  That joins the copies of a text at a cost in proportion to their number.
+Buckets whose other members still belong to several groups are then compared
+in blocks of bounded size that are spread over tasks; only the links come out.
 """
 
 from __future__ import annotations
@@ -33,6 +32,11 @@ SHINGLE_WORDS = 5
 BAND_ROWS, BANDS = 8, 32
 #: Shingles whose signatures are computed together, which bounds memory.
 SHINGLES_AT_ONCE = 100_000
+#: Documents in a block of comparisons.
+BLOCK_DOCUMENTS = 512
+#: Pairs are ruled out if their signatures agree in fewer positions than expected
+#: at the wanted similarity, by so many standard deviations.
+DEVIATIONS = 4.5
 #: Up to so many document ids (16 MB) are sent to every executor as a filter.
 BROADCAST_IDS = 1_000_000
 
@@ -138,38 +142,67 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _find_groups(spark: SparkSession, members: DataFrame, sets: DataFrame,
-                 percent: int) -> DataFrame | None:
+def _compare_all(table: pa.Table, percent: int) -> pa.Table:
+    """Links within a block of documents, or between two blocks.
+
+    Signatures rule out most pairs; the rest are compared on their full sets
+    unless a link is already known to join their groups.
+    """
+    docs, blocks = table["doc"].to_numpy(), table["block"].to_numpy()
+    groups = table["group"].to_numpy().copy()
+    sets = [x.values.to_numpy().view(np.uint64) for x in table["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    signs = super_min_hash(np.concatenate(sets), sizes, BANDS * BAND_ROWS).astype(np.uint32)
+    least = percent / 100
+    expected = BANDS * BAND_ROWS * least - DEVIATIONS * (BANDS * BAND_ROWS * least * (1 - least)) ** 0.5
+    within = table["low"][0] == table["high"][0]
+    links = []
+    for at in range(1, len(docs)):
+        alike = np.count_nonzero(signs[:at] == signs[at], axis=1) >= expected
+        alike &= groups[:at] != groups[at]
+        if not within:
+            alike &= blocks[:at] != blocks[at]
+        for other in np.flatnonzero(alike).tolist():
+            if groups[other] == groups[at]:
+                continue
+            common = len(np.intersect1d(sets[at], sets[other], assume_unique=True))
+            if common * 100 >= percent * (sizes[at] + sizes[other] - common):
+                links.append((docs[other], docs[at]))
+                groups[groups == groups[at]] = groups[other]
+    found = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": found.min(axis=1), "b": found.max(axis=1)})
+
+
+def _find_groups(spark: SparkSession, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Group id for every document of `members` (bucket, doc, size) with a link."""
-    groups, pivots = None, 1
-    while True:
-        slot = F.pmod(F.xxhash64("doc", F.lit(pivots)), F.lit(pivots))
-        chosen = (members.groupBy("bucket", slot.alias("slot"))
-                  .agg(F.min(F.struct("doc", "size", "group")).alias("pivot"))
-                  .select("bucket", "pivot"))
-        smaller, larger = F.least("size", "pivot.size"), F.greatest("size", "pivot.size")
-        pairs = (members.join(chosen, "bucket")
-                 .where((F.col("group") != F.col("pivot.group"))
-                        & (smaller * 100 >= larger * percent))
-                 .select(F.least("doc", "pivot.doc").alias("a"),
-                         F.greatest("doc", "pivot.doc").alias("b")).distinct())
-        links = materialise(_confirmed(pairs, sets, percent), scratch_path(spark, "links"))
-        known = links if groups is None else links.unionByName(
-            groups.where("doc != group").select(F.col("group").alias("a"), F.col("doc").alias("b")))
-        groups = connected_components(known)
-        # Pivots are compared with their whole bucket now; the others remain.
-        rest = (members.drop("group")
-                .join(chosen.select("bucket", F.col("pivot.doc").alias("doc")),
-                      ["bucket", "doc"], "left_anti")
-                .join(groups, "doc", "left")
-                .withColumn("group", F.coalesce("group", "doc")))
-        undecided = (rest.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                     .where("low != high").select("bucket"))
-        members = materialise(rest.join(undecided, "bucket", "left_semi")
-                              .select("bucket", "doc", "size", "group"), scratch_path(spark, "buckets"))
-        if members.isEmpty():
-            return groups
-        pivots *= 4
+    # The document that shares most buckets with others is closest to them all,
+    # so one comparison with it settles most members of a bucket.
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    central = members.join(crowds, "bucket").groupBy("doc").agg(F.sum("crowd").alias("popularity"))
+    pivots = (members.join(central, "doc").groupBy("bucket")
+              .agg(F.max(F.struct("popularity", "doc", "size")).alias("pivot")))
+    placed = materialise(
+        members.join(pivots, "bucket").where(F.col("doc") != F.col("pivot.doc"))
+        .select("bucket", "doc", "size", F.col("pivot.doc").alias("pivot"), F.col("pivot.size").alias("pivot_size")),
+        scratch_path(spark, "pivots"))
+    pairs = (placed.where(F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent)
+             .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct())
+    groups = connected_components(_confirmed(pairs, sets, percent))
+
+    # Where a bucket still has several groups besides its pivot, compare them.
+    grouped = placed.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    open_buckets = (grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+                    .where("least != most").select("bucket"))
+    rest = materialise(grouped.join(open_buckets, "bucket", "left_semi").select("pivot", "doc", "group").distinct(),
+                       scratch_path(spark, "undecided"))
+    counts = rest.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("blocks"))
+    block, other = F.pmod(F.xxhash64("doc"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    further = (rest.join(counts, "pivot").select("pivot", "doc", "group", block.alias("block"), other.alias("other"))
+               .select("pivot", "doc", "group", "block", F.least("block", "other").alias("low"),
+                       F.greatest("block", "other").alias("high"))
+               .join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+               .groupBy("pivot", "low", "high").applyInArrow(lambda x: _compare_all(x, percent), "a long, b long"))
+    return connected_components(further.unionByName(groups.select(F.col("group").alias("a"), F.col("doc").alias("b"))))
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -201,7 +234,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
     members = materialise(
         buckets.join(shared.where("low != high").select("bucket"), "bucket", "left_semi")
-        .select("bucket", "doc", "size", F.col("doc").alias("group")), scratch_path(spark, "buckets"))
+        .select("bucket", "doc", "size"), scratch_path(spark, "buckets"))
     candidates = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = materialise(
         _only(texts, candidates).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"),
