@@ -8,7 +8,9 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_CACHED_PARTS = 600_000
+from segmentum.llm.words import trim
+
+MAX_CACHED_PARTS = 300_000
 #: White space next to white space, or at either end: such texts are cut only
 #: at single spaces between other characters.
 _UNEVEN = re.compile(r"\s\s|^\s|\s$")
@@ -34,9 +36,8 @@ class PartEncoder:
     The tokenizers meant here never join a token across a single space or line
     feed between two other characters, nor across a letter and a comma or full
     stop.  So a text's ids are those of its parts, each with the space before
-    it.  Parts repeat a lot and mostly come from the cache.  When that is full,
-    the newest half goes: common words were met early.  Ids are held as
-    little-endian unsigned 32-bit integers.
+    it.  Parts repeat a lot and mostly come from the cache.  Ids are held
+    as little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, path: str):
@@ -63,9 +64,7 @@ class PartEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null texts have none."""
         for cache in (self._inner, self._first):
-            if len(cache) > MAX_CACHED_PARTS:
-                while len(cache) > MAX_CACHED_PARTS // 2:
-                    cache.popitem()
+            trim(cache, MAX_CACHED_PARTS)
         split = [cut(x) for x in texts]
         first = [x.pop(0) for x in split]
         self._learn(self._first, set(first).difference(self._first), "")

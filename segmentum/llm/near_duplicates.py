@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 #: with probability 0.12.
 BAND_ROWS, BANDS = 8, 32
 #: Shingles whose signatures are computed together, which bounds memory.
-SHINGLES_AT_ONCE = 100_000
+SHINGLES_AT_ONCE = 50_000
 #: Documents in a block of comparisons.
 BLOCK_DOCUMENTS = 512
 #: Pairs are ruled out if their signatures agree in fewer positions than expected

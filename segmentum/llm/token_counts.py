@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentum.llm.encoding import cut
+from segmentum.llm.words import trim
 
 TOKEN_LIMIT = 1024
-MAX_CACHED_PARTS = 600_000
+MAX_CACHED_PARTS = 300_000
 #: How byte-level tokenizers of this kind split a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = np.iinfo(np.int64).max
@@ -105,9 +106,7 @@ class TokenCounter:
     def count(self, texts: list[str | None]) -> list[int]:
         """Tokens of each text; strings of special tokens count as one each."""
         for cache in (self._inner, self._first):
-            if len(cache) > MAX_CACHED_PARTS:
-                while len(cache) > MAX_CACHED_PARTS // 2:
-                    cache.popitem()
+            trim(cache, MAX_CACHED_PARTS)
         split = [cut(x) for x in texts]
         first = [x.pop(0) for x in split]
         self._learn(self._first, set(first).difference(self._first), "")

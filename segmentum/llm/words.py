@@ -7,7 +7,7 @@ import string
 import numpy as np
 import xxhash
 
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 150_000
 #: Characters in a short word; in most languages with spaces these are articles,
 #: prepositions and the like.
 SHORT_WORD = 3
@@ -43,6 +43,13 @@ class _TermHashes(dict):
 _terms = _TermHashes()
 
 
+def trim(cache: dict, limit: int) -> None:
+    """Drop the newest half of a full cache; common entries were met early."""
+    if len(cache) > limit:
+        while len(cache) > limit // 2:
+            cache.popitem()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers evenly (the SplitMix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * MIX_1
@@ -57,8 +64,7 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 def hash_words(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash for each word, in order."""
-    if len(_hashes) > MAX_CACHED_WORDS:
-        _hashes.clear()
+    trim(_hashes, MAX_CACHED_WORDS)
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
@@ -67,8 +73,7 @@ def hash_terms(words: list[bytes]) -> np.ndarray:
 
     Hashes of short words are odd, all others even.
     """
-    if len(_terms) > MAX_CACHED_WORDS:
-        _terms.clear()
+    trim(_terms, MAX_CACHED_WORDS)
     return np.fromiter(map(_terms.__getitem__, words), np.uint64, len(words))
 
 
