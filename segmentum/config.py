@@ -29,7 +29,13 @@ SECOND_MODEL_ID = 7002
 LATE_THRESHOLD_SECONDS = 5 * 60
 # Bounded wait for late requests in the hourly stream counts.
 ALLOWED_LATENESS_SECONDS = 2 * 60 * 60
+# How far arrival times in the request log may be out of order.
+LOG_DISORDER_SECONDS = 24 * 60 * 60
+# Days since the last purchase from which a customer is at risk of leaving.
+CHURN_RECENCY_DAYS = 60
+# Campaign action that marks the segment to win back.
+REENGAGEMENT_ACTION = "WIN-BACK"
+# Percentage points that a segment's share may move from the training mix.
+DRIFT_POINTS = 3.0
 # Action tag of segments whose catalogue row carries none.
 DEFAULT_ACTION = "REVIEW"
-# Upper bound on the rows of a dimension table we are willing to broadcast.
-MAX_BROADCAST_ROWS = 100_000

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def round_half_even(c: Column, places: int) -> Column:
-    """Round to `places` decimals, halves to the even neighbour."""
-    return F.bround(c, places)
-
-
 def strip_text(c: Column) -> Column:
     """Text without leading and trailing whitespace of any kind."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
@@ -39,10 +34,7 @@ def whole_number(text: Column, stripped: bool = False) -> Column:
     `45`, `"45"` and `45.0` give 45; `45.5` and values beyond the bigint range
     give NULL.
     """
-    value = finite_decimal(text, stripped)
-    return F.when(value == F.floor(value), value.try_cast("bigint"))
-
-
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """numerator / denominator, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(numerator, denominator)
+    t = text if stripped else strip_text(text)
+    # Through decimal, since a double has no room for all 19 digits.
+    value = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,18)"))
+    return F.when(value == F.floor(value), F.floor(value).try_cast("bigint"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentum import config
+from segmentum.functions.quantiles import exact_quantiles
 
 # Marital status values recoded to 'Single' (exact, case-sensitive match).
 SINGLE_ALIASES = ["Alone", "Absurd", "YOLO"]
@@ -47,11 +48,10 @@ def median_value(df: DataFrame, column: str = "Income", approx: bool = False,
     the middle, computed in bounded memory per task.
     """
     c = F.col(column)
-    if approx:
-        agg = F.percentile_approx(c, 0.5, accuracy)
-    else:
-        agg = F.median(c)
-    row = df.where(c.isNotNull()).agg(agg.alias("m")).first()
+    if not approx:
+        found = exact_quantiles(df, column, [0.5])
+        return found[0] if found else None
+    row = df.where(c.isNotNull()).agg(F.percentile_approx(c, 0.5, accuracy).alias("m")).first()
     return None if row is None or row["m"] is None else float(row["m"])
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from segmentum.functions.quantiles import exact_quantiles
+
 
 def _missing(df: DataFrame, column: str) -> Column:
     """True where a value is missing: NULL, or NaN for floating columns."""
@@ -105,7 +107,7 @@ def box_stats(df: DataFrame, column: str) -> DataFrame:
     and outlier counts of the non-null values of `column`."""
     x = F.col(f"`{column}`").cast("double")
     values = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    q = values.agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("q")).first()["q"]
+    q = exact_quantiles(values, "x", [0.25, 0.5, 0.75])
     if q is None:
         return df.sparkSession.createDataFrame(
             [], "q1 double, median double, q3 double, iqr double, lower_fence double, "

@@ -1,8 +1,9 @@
 """Segment analytics over labelled customers.
 
 Every report is one partial-and-final aggregation of the labelled table by
-segment (k groups), followed by windows over those k rows for shares, ranks
-and ratios.  The per-segment input is tiny, so the windows without a
+segment (k groups; the name follows from the id, and grouping by both keeps
+the aggregation free of sorts), followed by windows over those k rows for
+shares, ranks and ratios.  The per-segment input is tiny, so the windows without a
 partition key run on k rows only.
 """
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentum import config
+from segmentum.sources import storage
 
 
 def _everyone():
@@ -26,8 +28,7 @@ def segment_sizes(labelled: DataFrame, segment: str = "segment_id") -> DataFrame
 
 def segment_profiles(labelled: DataFrame, features: list[str]) -> DataFrame:
     """Long form: mean of each unscaled feature per segment, not rounded."""
-    means = labelled.groupBy("segment_id").agg(
-        F.first("segment_name").alias("segment_name"),
+    means = labelled.groupBy("segment_id", "segment_name").agg(
         *[F.avg(F.col(f"`{c}`")).alias(f"m_{i}") for i, c in enumerate(features)],
     )
     structs = [F.struct(F.lit(c).alias("feature"), F.col(f"m_{i}").alias("mean"))
@@ -37,8 +38,7 @@ def segment_profiles(labelled: DataFrame, features: list[str]) -> DataFrame:
 
 def analyse_segments(labelled: DataFrame, features: list[str], places: int = 2) -> DataFrame:
     """Wide profile: count and rounded mean of every feature per segment."""
-    return labelled.groupBy("segment_id").agg(
-        F.first("segment_name").alias("segment_name"),
+    return labelled.groupBy("segment_id", "segment_name").agg(
         F.count(F.lit(1)).alias("customers"),
         *[F.bround(F.avg(F.col(f"`{c}`").cast("double")), places).alias(c) for c in features],
     )
@@ -46,8 +46,7 @@ def analyse_segments(labelled: DataFrame, features: list[str], places: int = 2)
 
 def segment_summary(labelled: DataFrame) -> DataFrame:
     """Dashboard figures per segment: size, share and rounded averages."""
-    per = labelled.groupBy("segment_id").agg(
-        F.first("segment_name").alias("segment_name"),
+    per = labelled.groupBy("segment_id", "segment_name").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("Income").alias("avg_income"),
         F.avg("TotalSpend").alias("avg_spend"),
@@ -70,8 +69,7 @@ def segment_summary(labelled: DataFrame) -> DataFrame:
 
 def revenue_share(labelled: DataFrame) -> DataFrame:
     """Exact revenue (sum of TotalSpend) per segment and its share of the total."""
-    per = labelled.groupBy("segment_id").agg(
-        F.first("segment_name").alias("segment_name"),
+    per = labelled.groupBy("segment_id", "segment_name").agg(
         F.sum("TotalSpend").cast("bigint").alias("revenue"),
     )
     total = F.sum("revenue").over(_everyone())
@@ -95,8 +93,7 @@ def revenue_concentration(labelled: DataFrame, name: str) -> DataFrame:
 
 def spend_ranking(labelled: DataFrame) -> DataFrame:
     """Mean spend per segment and its position, 1 = highest (ties: lower id)."""
-    per = labelled.groupBy("segment_id").agg(
-        F.first("segment_name").alias("segment_name"),
+    per = labelled.groupBy("segment_id", "segment_name").agg(
         F.avg("TotalSpend").alias("avg_spend"),
     )
     order = Window.orderBy(F.col("avg_spend").desc(), F.col("segment_id").asc())
@@ -124,8 +121,7 @@ def name_by_spend(labelled: DataFrame, catalog: DataFrame,
 def comparative_metrics(labelled: DataFrame) -> DataFrame:
     """Spend ratio to the lowest-spending segment, deal share of purchases and
     rank by mean web visits (1 + segments with a strictly higher mean)."""
-    per = labelled.groupBy("segment_id").agg(
-        F.first("segment_name").alias("segment_name"),
+    per = labelled.groupBy("segment_id", "segment_name").agg(
         F.avg("TotalSpend").alias("avg_spend"),
         F.sum("NumDealsPurchases").alias("deals"),
         F.sum("TotalPurchases").alias("purchases"),
@@ -142,8 +138,7 @@ def comparative_metrics(labelled: DataFrame) -> DataFrame:
 
 def campaign_response(labelled: DataFrame) -> DataFrame:
     """Response, complaint and campaign acceptance rates per segment."""
-    return labelled.groupBy("segment_id").agg(
-        F.first("segment_name").alias("segment_name"),
+    return labelled.groupBy("segment_id", "segment_name").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg(F.col("Response").cast("double")).alias("response_rate"),
         F.avg(F.col("Complain").cast("double")).alias("complain_rate"),
@@ -151,6 +146,31 @@ def campaign_response(labelled: DataFrame) -> DataFrame:
     )
 
 
+def churn_risk(labelled: DataFrame, threshold: int) -> DataFrame:
+    """Customers per segment, and those with a Recency above the threshold."""
+    per = labelled.groupBy("segment_id", "segment_name", "action").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("Recency") > threshold).alias("at_risk"))
+    return per.withColumn("at_risk_pct", 100.0 * F.col("at_risk") / F.col("customers"))
+
+
+def number_in_order(df: DataFrame, order: list, name: str) -> DataFrame:
+    """Number all rows 1, 2, ... in an order, without gathering them in one task.
+
+    Rows are sorted over all tasks and numbered within each; the tasks' counts
+    then give every one its first number.
+    """
+    spark = df.sparkSession
+    # The upper bits of this id are the number of the task, the lower its rows.
+    placed = storage.materialise(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()),
+                                 storage.scratch_path(spark, "ordered"))
+    task, row = F.shiftright("_place", 33), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    return (placed.withColumn("_task", task).join(F.broadcast(starts), "_task")
+            .withColumn(name, F.col("_start") + row + 1).drop("_task", "_start", "_place"))
+
+
 def distinct_segments(labelled: DataFrame) -> DataFrame:
     """Distinct segments in use and the number of labelled customers."""
     return labelled.agg(F.count_distinct("segment_id").alias("segments"),
@@ -164,9 +184,8 @@ def segment_migration(scored_from: DataFrame, scored_to: DataFrame, key: str = "
     b = scored_to.select(key, F.col("segment_id").alias("to_segment_id"),
                          F.col("segment_name").alias("to_name"))
     return (a.join(b, on=key, how="inner")
-            .groupBy("from_segment_id", "to_segment_id")
-            .agg(F.first("from_name").alias("from_name"), F.first("to_name").alias("to_name"),
-                 F.count(F.lit(1)).alias("customers")))
+            .groupBy("from_segment_id", "to_segment_id", "from_name", "to_name")
+            .agg(F.count(F.lit(1)).alias("customers")))
 
 
 def action_with_default(action_col: str = "action"):

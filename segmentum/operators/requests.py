@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from segmentum import config
 from segmentum.functions.dates import seconds_between, utc_day
@@ -22,10 +22,7 @@ BODY_FIELDS = ["income", "age", "recency", "total_spend", "total_purchases",
                "num_web_visits_month", "num_deals_purchases", "customer_tenure"]
 DECIMAL_FIELDS = {"income", "total_spend"}
 
-# The extra field receives the text of a body that is not well-formed JSON.
-CORRUPT = "_corrupt_body"
-BODY_SCHEMA = StructType([StructField(f, StringType()) for f in BODY_FIELDS]
-                         + [StructField(CORRUPT, StringType())])
+BODY_SCHEMA = ArrayType(StructType([StructField(f, StringType()) for f in BODY_FIELDS]))
 
 
 def distinct_requests(df: DataFrame) -> DataFrame:
@@ -33,6 +30,18 @@ def distinct_requests(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["request_id"])
 
 
+def parse_distinct(df: DataFrame) -> DataFrame:
+    """Parse request rows, then keep one row per request_id.
+
+    Only invalid rows carry their body through the shuffle.  Parsing comes
+    first so that a filter on `valid` stays above it and the parser runs once
+    per row.
+    """
+    parsed = parse_body(df)
+    body = F.when(~F.col("valid"), F.col("body"))
+    return distinct_requests(parsed.withColumn("body", body))
+
+
 def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
     """Add the eight typed fields, `valid` and `error` to request rows.
 
@@ -45,14 +54,16 @@ def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
     once, then type and check), so the JSON parser and the text clean-up run
     once per row rather than once per reference.
     """
-    parsed = df.withColumn("_body", F.from_json(F.col(body), BODY_SCHEMA,
-                                                {"columnNameOfCorruptRecord": CORRUPT}))
+    # As the only element of an array, a body can hold nothing besides its object.
+    listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), BODY_SCHEMA,
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = df.withColumn("_list", listed).withColumn("_body", F.get("_list", F.lit(0)))
     texts = parsed.withColumns({
-        "_object": (F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT}").isNull()
-                    & F.ltrim(F.col(body)).startswith("{")),
+        "_object": F.coalesce((F.size("_list") == 1) & F.col("_body").isNotNull()
+                              & F.regexp_like(F.col(body), F.lit(r"^\s*\{")), F.lit(False)),
         **{f"_raw_{f}": F.col(f"_body.{f}") for f in BODY_FIELDS},
         **{f"_txt_{f}": strip_text(F.col(f"_body.{f}")) for f in BODY_FIELDS},
-    }).drop("_body")
+    }).drop("_body", "_list")
     values = texts.withColumns({
         f"_val_{f}": (finite_decimal(F.col(f"_txt_{f}"), stripped=True) if f in DECIMAL_FIELDS
                       else whole_number(F.col(f"_txt_{f}"), stripped=True))

@@ -14,7 +14,7 @@ from segmentum import config
 from segmentum.functions.dates import utc_day
 from segmentum.operators import requests as req
 from segmentum.operators import scoring
-from segmentum.plans.segments import saved_model, segment_catalog
+from segmentum.plans.segments import saved_model, score_customer_table, segment_catalog
 from segmentum.sources import storage, tables
 
 SCORED_REQUEST_COLUMNS = ["request_id", "received_at", "customer_id", "segment_id",
@@ -27,7 +27,7 @@ def request_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def parsed_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct requests with typed fields, `valid` and `error`."""
-    return req.parse_body(req.distinct_requests(request_log(spark, folder)))
+    return req.parse_distinct(request_log(spark, folder))
 
 
 def score_parsed(parsed: DataFrame, model: scoring.SegmentModel, catalog: DataFrame) -> DataFrame:
@@ -68,13 +68,13 @@ def score_profile_batch(spark: SparkSession, folder: str,
     their reason to a quarantine table.
     """
     model = saved_model(spark, folder, model_id)
-    path = storage.scratch_path(spark, f"scored-requests-{model_id}")
+    path = storage.job_path(spark, "scored-requests", folder, model_id)
     # Written once, so the quarantine and the scored output share one parse.
-    parsed = storage.materialise(parsed_requests(spark, folder), f"{path}/parsed")
-    parsed.where(~F.col("valid")).select("request_id", "source", "received_at", "body", "error") \
-        .write.mode("overwrite").parquet(f"{path}/quarantine")
+    parsed = spark.read.parquet(storage.publish(parsed_requests(spark, folder), f"{path}/parsed"))
+    storage.publish(parsed.where(~F.col("valid")).select("request_id", "source", "received_at", "body", "error"),
+                    f"{path}/quarantine")
     scored = score_parsed(parsed, model, segment_catalog(spark, folder))
-    return storage.materialise(scored.select(*SCORED_REQUEST_COLUMNS), f"{path}/scored")
+    return spark.read.parquet(storage.publish(scored.select(*SCORED_REQUEST_COLUMNS), f"{path}/scored"))
 
 
 def invalid_request_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,13 +95,55 @@ def request_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 def daily_segment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of event time: each segment's share of the day's scored requests."""
     scored = scored_requests(spark, folder)
-    per = (scored.groupBy(utc_day(req.event_time()).alias("day"), "segment_id")
-           .agg(F.first("segment_name").alias("segment_name"),
-                F.count(F.lit(1)).alias("requests")))
+    per = (scored.groupBy(utc_day(req.event_time()).alias("day"), "segment_id", "segment_name")
+           .agg(F.count(F.lit(1)).alias("requests")))
     day_total = F.sum("requests").over(Window.partitionBy("day"))
     return per.withColumn("share_pct", 100.0 * F.col("requests") / day_total)
 
 
+def segment_drift_alert(spark: SparkSession, folder: str, model_id: int = config.DEFAULT_MODEL_ID,
+                        threshold: float = config.DRIFT_POINTS) -> DataFrame:
+    """Days on which a segment's share of requests is far from the training mix."""
+    model, catalog = saved_model(spark, folder, model_id), segment_catalog(spark, folder)
+    segments = scoring.attach_catalogue(
+        spark.createDataFrame([(s, r) for s, r in model.spend_rank.items()], "segment_id int, spend_rank int"),
+        catalog, model.spend_rank.values()).select("segment_id", "segment_name")
+    customers = score_customer_table(spark, folder, model_id).groupBy("segment_id").agg(F.count("*").alias("customers"))
+    training = segments.join(customers, "segment_id", "left").select(
+        "segment_id", "segment_name",
+        F.coalesce(100.0 * F.col("customers") / F.sum("customers").over(Window.partitionBy()), F.lit(0.0))
+        .alias("training_pct"))
+    counts = (scored_requests(spark, folder, model_id).groupBy(utc_day(req.event_time()).alias("day"), "segment_id")
+              .agg(F.count("*").alias("requests")))
+    days = counts.groupBy("day").agg(F.sum("requests").alias("total"))
+    # A row for each day and segment: both sides are small aggregates.
+    return (days.join(F.broadcast(training)).join(counts, ["day", "segment_id"], "left")
+            .withColumn("share_pct", 100.0 * F.coalesce("requests", F.lit(0)) / F.col("total"))
+            .withColumn("change", F.col("share_pct") - F.col("training_pct"))
+            .where(F.abs("change") > threshold)
+            .select("day", "segment_id", "segment_name", "training_pct", "share_pct", "change"))
+
+
+def request_record_agreement(spark: SparkSession, folder: str,
+                             model_id: int = config.DEFAULT_MODEL_ID) -> DataFrame:
+    """Per source: do requests put customers into the segment of their own record?"""
+    own = score_customer_table(spark, folder, model_id).select(
+        F.col("ID").alias("customer_id"), F.col("segment_id").alias("own_segment"))
+    # Requests are counted per customer first, so that a busy one joins as few rows.
+    counts = (scored_requests(spark, folder, model_id).groupBy("source", "customer_id", "segment_id")
+              .agg(F.count("*").alias("requests")).join(own, "customer_id", "left"))
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("requests"))), F.lit(0))
+
+    known = F.col("own_segment").isNotNull()
+    return (counts.groupBy("source").agg(
+        F.sum("requests").alias("scored"), total(F.col("customer_id").isNull()).alias("anonymous"),
+        total(F.col("customer_id").isNotNull() & ~known).alias("unknown"), total(known).alias("compared"),
+        total(known & (F.col("segment_id") != F.col("own_segment"))).alias("differing"))
+        .withColumn("differing_pct", F.try_divide(100.0 * F.col("differing"), F.col("compared"))))
+
+
 def feature_drift_by_day(spark: SparkSession, folder: str,
                          model_id: int = config.DEFAULT_MODEL_ID) -> DataFrame:
     """Per UTC day and model feature: requests, mean and shift from the training

@@ -114,7 +114,8 @@ def top_segment_name(spark: SparkSession, folder: str) -> str | None:
 def revenue_concentration(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
     """One named segment's share of customers against its share of revenue."""
     labelled, _ = labelled_customers(spark, folder)
-    return reporting.revenue_concentration(labelled, name or top_segment_name(spark, folder))
+    return reporting.revenue_concentration(
+        labelled, top_segment_name(spark, folder) if name is None else name)
 
 
 def comparative_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,6 +130,24 @@ def campaign_response_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.campaign_response(labelled)
 
 
+def churn_risk_by_segment(spark: SparkSession, folder: str,
+                          threshold: int = config.CHURN_RECENCY_DAYS) -> DataFrame:
+    """Share of each segment's customers whose last purchase is too long ago."""
+    labelled, _ = labelled_customers(spark, folder)
+    return reporting.churn_risk(labelled, threshold)
+
+
+def reengagement_contact_list(spark: SparkSession, folder: str,
+                              action: str = config.REENGAGEMENT_ACTION) -> DataFrame:
+    """Customers to win back, most active site visitors first; writes the list."""
+    labelled, _ = labelled_customers(spark, folder)
+    chosen = labelled.where(F.col("action") == action).select("ID", "segment_id", "segment_name", "NumWebVisitsMonth")
+    ranked = reporting.number_in_order(chosen, [F.desc("NumWebVisitsMonth"), F.asc("ID")], "contact_order")
+    path = storage.job_path(spark, "contact-list", folder)
+    return spark.read.parquet(storage.publish(
+        ranked.select("contact_order", "ID", "segment_id", "segment_name", "NumWebVisitsMonth"), path))
+
+
 def segment_distinct_count(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct segments in use among labelled customers."""
     labelled, _ = labelled_customers(spark, folder)
@@ -308,9 +327,8 @@ def segment_analytics_report(spark: SparkSession, folder: str,
     feats = list(model.features)
     sil = evaluation.silhouette_sampled(labelled, "ID", feats, _labelling(model)).first()
     pca = evaluation.fit_pca(labelled, feats)
-    per = labelled.groupBy("segment_id").agg(
-        *[F.first(c).alias(c) for c in
-          ["segment_name", "color", "icon", "description", "strategy", "traits", "action"]],
+    per = labelled.groupBy("segment_id", "segment_name", "color", "icon", "description", "strategy",
+                           "traits", "action").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("Income").alias("avg_income"), F.avg("TotalSpend").alias("avg_spend"),
         F.avg("TotalPurchases").alias("avg_purchases"),

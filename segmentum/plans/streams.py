@@ -1,9 +1,9 @@
 """Streaming jobs over the request log, run to completion on what is available.
 
-Each job reads the log as a stream, writes its sinks and checkpoint below a
-fresh folder under the session's checkpoint root, and returns its result
-read back from the sink.  Running the same job again against the same
-folders resumes from the checkpoint.
+All jobs of a model share one scored copy of the log.  It is kept below the
+session's checkpoint folder, under a name that follows from the input folder
+and the model, so that each run scores only what has arrived since the last.
+Run one of these jobs at a time for a model.
 """
 
 from __future__ import annotations
@@ -18,33 +18,32 @@ from segmentum.sources import storage, tables
 from segmentum.streaming import scoring as stream_scoring
 
 
-def _setup(spark: SparkSession, folder: str, name: str, model_id: int):
-    model = saved_model(spark, folder, model_id)
-    base = storage.scratch_path(spark, name)
-    return (model, segment_catalog(spark, folder), tables.table_path(folder, "profile_requests"),
-            f"{base}/output", f"{base}/checkpoint")
+def scored_log(spark: SparkSession, folder: str, model_id: int) -> str:
+    """Bring the scored copy of the log up to date and return its folder."""
+    base = storage.job_path(spark, "scored-stream", folder, model_id)
+    stream_scoring.run_scoring_stream(
+        spark, tables.table_path(folder, "profile_requests"), saved_model(spark, folder, model_id),
+        segment_catalog(spark, folder), f"{base}/output", f"{base}/checkpoint")
+    return f"{base}/output"
 
 
 def score_profile_stream(spark: SparkSession, folder: str,
                          model_id: int = config.DEFAULT_MODEL_ID) -> DataFrame:
     """Score requests as they arrive; invalid ones are quarantined with a reason."""
-    model, catalog, source, output, checkpoint = _setup(spark, folder, "stream-scoring", model_id)
-    stream_scoring.run_scoring_stream(spark, source, model, catalog, output, checkpoint)
-    return stream_scoring.read_scored(spark, output).select(*SCORED_REQUEST_COLUMNS)
+    return stream_scoring.read_scored(spark, scored_log(spark, folder, model_id)).select(*SCORED_REQUEST_COLUMNS)
 
 
 def predictions_json_export(spark: SparkSession, folder: str,
                             model_id: int = config.DEFAULT_MODEL_ID) -> DataFrame:
     """Write scored requests as JSON response records and read them back."""
-    model, catalog, source, output, checkpoint = _setup(spark, folder, "predictions", model_id)
-    stream_scoring.run_scoring_stream(spark, source, model, catalog, output, checkpoint)
+    output = scored_log(spark, folder, model_id)
+    model = saved_model(spark, folder, model_id)
     note = (f"K-Means segmentation model {model.model_id} ({model.k} segments, "
             f"{len(model.features)} behavioural features, reference day {model.as_of}).")
     records = stream_scoring.read_scored(spark, output).select(
         "request_id", "segment_id", "segment_name", "color", "icon", "description", "strategy",
         "traits", F.lit(note).alias("confidence_note"))
-    path = f"{output}/json"
-    records.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    path = storage.publish(records, f"{output}/json", "json", ignoreNullFields=False)
     return spark.read.schema(
         "request_id bigint, segment_id int, segment_name string, color string, icon string, "
         "description string, strategy string, traits array<string>, confidence_note string"
@@ -53,15 +52,11 @@ def predictions_json_export(spark: SparkSession, folder: str,
 
 def latest_segment_per_customer(spark: SparkSession, folder: str,
                                 model_id: int = config.DEFAULT_MODEL_ID) -> DataFrame:
-    """Each known customer's current segment, upserted from the scored stream."""
-    model, catalog, source, output, checkpoint = _setup(spark, folder, "latest-segment", model_id)
-    stream_scoring.run_latest_segment_stream(spark, source, model, catalog, output, checkpoint)
-    return spark.read.parquet(f"{output}/latest")
+    """Each known customer's current segment, merged from the scored stream."""
+    return stream_scoring.update_latest_segments(spark, scored_log(spark, folder, model_id))
 
 
 def stream_segment_counts_hourly(spark: SparkSession, folder: str,
                                  model_id: int = config.DEFAULT_MODEL_ID) -> DataFrame:
     """Hourly scored requests per segment by event time, late rows left out."""
-    model, catalog, source, output, checkpoint = _setup(spark, folder, "hourly-counts", model_id)
-    stream_scoring.run_hourly_counts_stream(spark, source, model, catalog, output, checkpoint)
-    return stream_scoring.hourly_counts(spark, output)
+    return stream_scoring.update_hourly_counts(spark, scored_log(spark, folder, model_id))

@@ -1,33 +1,38 @@
-"""Structured Streaming jobs over the scoring request log.
-
-The request log is read as a file stream.  Redelivered copies share their
-original's arrival time, so `dropDuplicatesWithinWatermark` on request_id
-with a watermark on `received_at` removes them with bounded state: a copy
-that arrives after the watermark has passed is late and dropped, which is
-right for a copy, while originals arrive in arrival-time order and are never
-late.  Every sink is written per micro-batch into a folder named after the
-batch id (replaced on replay), or through Spark's exactly-once file sink, so
-a job resumed from its checkpoint neither loses nor repeats rows.
+"""Score the request log as a stream, and keep tables that follow from it.
+
+The log is read as a file stream.  Files and rows may come in any order: no row
+is too late to be scored.  Redelivered copies share their original's arrival
+time, so a micro-batch is compared with the ids written before for the same
+span of arrival times.  Each micro-batch writes a folder named after it, which
+a replay replaces; a job resumed from its checkpoint neither loses nor repeats
+rows.
+
+The tables of latest segments and hourly counts are brought up to date from the
+batches that they have not seen, and published as a new version each time.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from segmentum import config
 from segmentum.functions.dates import utc_hour_start
 from segmentum.operators import requests as req
 from segmentum.operators import scoring
+from segmentum.sources import storage
 from segmentum.sources.tables import REQUEST_COLUMNS, ddl
 
-# How far arrival times may run out of order in the log before a row is late.
-DEDUP_DELAY = "1 hour"
+SCORED_SCHEMA = ("request_id bigint, sent_at timestamp, received_at timestamp, source string, "
+                 "customer_id bigint, segment_id int, spend_rank int, segment_name string, "
+                 "color string, icon string, description string, strategy string, "
+                 "traits array<string>, action string")
+QUARANTINE_SCHEMA = ("request_id bigint, received_at timestamp, source string, body string, "
+                     "error string")
+LATEST_SCHEMA = ("customer_id bigint, request_id bigint, event_time timestamp, segment_id int, "
+                 "segment_name string, through bigint")
+HOURLY_SCHEMA = ("window_start timestamp, segment_id int, segment_name string, requests bigint, "
+                 "through bigint")
 
 
 def single_file_glob(path: str) -> str:
@@ -44,43 +49,24 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path if path.endswith("/") else single_file_glob(path))
 
 
-def distinct_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies with state bounded by the watermark delay."""
-    return (stream.withWatermark("received_at", delay)
-            .dropDuplicatesWithinWatermark(["request_id"]))
-
-
-def scored_stream(stream: DataFrame, model: scoring.SegmentModel, catalog: DataFrame) -> DataFrame:
-    """Parse, validate and score a (de-duplicated) request stream.
-
-    Adds the typed fields, `valid`, `error`, and for valid rows the segment,
-    spend rank, catalogue fields and action; invalid rows keep NULL segments.
-    The catalogue join is a stream-static join against at most k rows.
-    """
-    parsed = req.parse_body(stream)
-    featured = parsed.withColumns(scoring.request_feature_columns())
-    scored = scoring.assign_segments(featured, model)
-    return scoring.attach_catalogue(scored, catalog, model.spend_rank.values())
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def _columns(schema: str) -> list[str]:
+    return [c.split(" ")[0] for c in schema.split(", ")]
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows written per micro-batch below `path`, without the batch column."""
-    try:
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")
-    except AnalysisException:
+    """Rows written per micro-batch below `path`, with their `batch_id`."""
+    schema = f"{schema}, batch_id bigint"
+    if not storage.exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-SCORED_SCHEMA = ("request_id bigint, sent_at timestamp, received_at timestamp, source string, "
-                 "customer_id bigint, segment_id int, spend_rank int, segment_name string, "
-                 "color string, icon string, description string, strategy string, "
-                 "traits array<string>, action string")
-QUARANTINE_SCHEMA = ("request_id bigint, received_at timestamp, source string, body string, "
-                     "error string")
+def read_scored(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, f"{output}/scored", SCORED_SCHEMA)
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
 
 
 def run_scoring_stream(spark: SparkSession, source: str, model: scoring.SegmentModel,
@@ -92,153 +78,83 @@ def run_scoring_stream(spark: SparkSession, source: str, model: scoring.SegmentM
     reason to `output`/quarantine.  Run again with the same checkpoint to pick
     up only what arrived since; a bad record never stops the stream.
     """
-    stream = scored_stream(distinct_stream(request_stream(spark, source, max_files_per_trigger)),
-                           model, catalog)
-    scored_cols = [c.split(" ")[0] for c in SCORED_SCHEMA.split(", ")]
-    quarantine_cols = [c.split(" ")[0] for c in QUARANTINE_SCHEMA.split(", ")]
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parsed = req.parse_distinct(batch).persist()
         try:
-            _write_batch(batch.where(F.col("valid")).select(*scored_cols), f"{output}/scored", batch_id)
-            _write_batch(batch.where(~F.col("valid")).select(*quarantine_cols),
-                         f"{output}/quarantine", batch_id)
+            first, last = parsed.agg(F.min("received_at"), F.max("received_at")).first()
+            earlier = [read(spark, output).where((F.col("batch_id") < batch_id)
+                                                 & F.col("received_at").between(first, last)).select("request_id")
+                       for read in (read_scored, read_quarantine)]
+            new = parsed.join(earlier[0].unionByName(earlier[1]), "request_id", "left_anti")
+            scored = scoring.attach_catalogue(
+                scoring.assign_segments(new.where("valid").withColumns(scoring.request_feature_columns()), model),
+                catalog, model.spend_rank.values())
+            for rows, name, schema in ((scored, "scored", SCORED_SCHEMA),
+                                       (new.where("not valid"), "quarantine", QUARANTINE_SCHEMA)):
+                rows.select(*_columns(schema)).write.mode("overwrite").parquet(f"{output}/{name}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
-
-    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def read_scored(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, f"{output}/scored", SCORED_SCHEMA)
-
-
-def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
-
+            parsed.unpersist()
 
-# ------------------------------------------------------- latest per customer
-
-
-def run_latest_segment_stream(spark: SparkSession, source: str, model: scoring.SegmentModel,
-                              catalog: DataFrame, output: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None) -> None:
-    """Keep one row per known customer: the scored request with the latest event
-    time (ties: larger request_id).
-
-    The state store holds one row per customer; `max` over (event time,
-    request id) is order-independent, so a late row never replaces a newer
-    one.  Each micro-batch replaces the keyed table with the full state.
-    """
-    stream = scored_stream(distinct_stream(request_stream(spark, source, max_files_per_trigger)),
-                           model, catalog)
-    latest = (stream.where(F.col("valid") & F.col("customer_id").isNotNull())
-              .withColumn("event_time", req.event_time())
-              .groupBy("customer_id")
-              .agg(F.max(F.struct("event_time", "request_id", "segment_id", "segment_name"))
-                   .alias("best")))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select("customer_id", "best.request_id", "best.event_time", "best.segment_id",
-                     "best.segment_name").write.mode("overwrite").parquet(f"{output}/latest")
-
-    query = (latest.writeStream.outputMode("complete").foreachBatch(sink)
+    query = (request_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-# ------------------------------------------------------------ hourly counts
-
-
-HOURLY_SCHEMA = "window_start timestamp, segment_id int, segment_name string, requests bigint"
+def _follow(spark: SparkSession, output: str, name: str, schema: str) -> tuple[DataFrame, DataFrame, int]:
+    """A table's current version, the scored rows it has not seen, and their last batch."""
+    version = storage.current_version(spark, f"{output}/{name}")
+    table = spark.read.schema(schema).parquet(version) if version else spark.createDataFrame([], schema)
+    through = table.agg(F.max("through")).first()[0]
+    rows = read_scored(spark, output).where(F.col("batch_id") > (-1 if through is None else through))
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return table, rows.withColumn("event_time", req.event_time()), through if last is None else last
 
 
-def _count_hours(lateness_ms: int):
-    """State function: count requests per (hour, segment); emit once final.
+def update_latest_segments(spark: SparkSession, output: str) -> DataFrame:
+    """Bring the table of each known customer's current segment up to date.
 
-    An hour can no longer change once the arrival-time watermark passes the
-    hour's end plus the allowed lateness, because a counted request arrives
-    at most that long after its event time.
+    The request with the latest event time wins, ties go to the larger
+    request_id, so the order of arrival does not matter.
     """
-
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        window_start, segment_id = key
-        if state.hasTimedOut:
-            count, name = state.get
-            state.remove()
-            yield pd.DataFrame({"window_start": [window_start], "segment_id": [segment_id],
-                                "segment_name": [name], "requests": [count]})
-            return
-        count, name = state.get if state.exists else (0, None)
-        for pdf in batches:
-            count += len(pdf)
-            if name is None and len(pdf):
-                name = pdf["segment_name"].iloc[0]
-        state.update((int(count), name))
-        start = pd.Timestamp(window_start)
-        start = start.tz_localize("UTC") if start.tzinfo is None else start
-        close_ms = int(start.timestamp() * 1000) + 3_600_000 + lateness_ms
-        state.setTimeoutTimestamp(close_ms)
-        return
-        yield  # makes this a generator
-
-    return fn
-
-
-def run_hourly_counts_stream(spark: SparkSession, source: str, model: scoring.SegmentModel,
-                             catalog: DataFrame, output: str, checkpoint: str,
-                             allowed_lateness_seconds: int = config.ALLOWED_LATENESS_SECONDS,
-                             max_files_per_trigger: int | None = None) -> None:
-    """Hourly requests per segment by event time, with a bounded wait.
-
-    Rows that arrive more than the allowed lateness after their event time are
-    written to `output`/late and not counted.  Counted rows are written to
-    `output`/counted; each (hour, segment) count is appended to
-    `output`/hourly once it can no longer change.
+    table, rows, through = _follow(spark, output, "latest", LATEST_SCHEMA)
+    fields = ["event_time", "request_id", "segment_id", "segment_name"]
+    best = (rows.where("customer_id is not null").select("customer_id", *fields)
+            .unionByName(table.select("customer_id", *fields))
+            .groupBy("customer_id").agg(F.max(F.struct(*fields)).alias("best")))
+    merged = best.select("customer_id", "best.*", F.lit(through).cast("long").alias("through"))
+    path = storage.publish(merged.select(*_columns(LATEST_SCHEMA)), f"{output}/latest")
+    return spark.read.schema(LATEST_SCHEMA).parquet(path).drop("through")
+
+
+def update_hourly_counts(spark: SparkSession, output: str,
+                         allowed_lateness_seconds: int = config.ALLOWED_LATENESS_SECONDS,
+                         log_disorder_seconds: int = config.LOG_DISORDER_SECONDS) -> DataFrame:
+    """Bring the hourly counts per segment up to date, open hours included.
+
+    Requests that arrived later than the allowed lateness after their event
+    time are not counted; they go to `output`/late.  An hour is closed once the
+    newest arrival is past its end by the allowed lateness and by the time that
+    rows of the log may be out of order.  Closed hours are added once to
+    `output`/closed.
     """
-    lateness = F.expr(f"INTERVAL {int(allowed_lateness_seconds)} SECONDS")
-    stream = scored_stream(distinct_stream(request_stream(spark, source, max_files_per_trigger)),
-                           model, catalog)
-    timed = (stream.where(F.col("valid"))
-             .withColumn("event_time", req.event_time())
-             .withColumn("counted", F.col("received_at") <= F.col("event_time") + lateness)
-             .withColumn("window_start", utc_hour_start(F.col("event_time"))))
-    cols = ["request_id", "event_time", "received_at", "window_start", "segment_id", "segment_name"]
-
-    def rows_sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            _write_batch(batch.where(F.col("counted")).select(*cols), f"{output}/counted", batch_id)
-            _write_batch(batch.where(~F.col("counted")).select(*cols), f"{output}/late", batch_id)
-        finally:
-            batch.unpersist()
-
-    rows_query = (timed.writeStream.foreachBatch(rows_sink)
-                  .option("checkpointLocation", f"{checkpoint}/rows")
-                  .trigger(availableNow=True).start())
-    hourly = (timed.where(F.col("counted"))
-              .select("window_start", "segment_id", "segment_name", "received_at")
-              .groupBy("window_start", "segment_id")
-              .applyInPandasWithState(_count_hours(int(allowed_lateness_seconds) * 1000),
-                                      HOURLY_SCHEMA, "count long, name string", "append",
-                                      GroupStateTimeout.EventTimeTimeout))
-    hourly_query = (hourly.writeStream.format("parquet").outputMode("append")
-                    .option("path", f"{output}/hourly")
-                    .option("checkpointLocation", f"{checkpoint}/hourly")
-                    .trigger(availableNow=True).start())
-    rows_query.awaitTermination()
-    hourly_query.awaitTermination()
-
-
-COUNTED_SCHEMA = ("request_id bigint, event_time timestamp, received_at timestamp, "
-                  "window_start timestamp, segment_id int, segment_name string")
-
-
-def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Hourly counts over every counted row, including hours still open."""
-    counted = read_batches(spark, f"{output}/counted", COUNTED_SCHEMA)
-    return (counted.groupBy("window_start", "segment_id")
-            .agg(F.first("segment_name").alias("segment_name"),
-                 F.count_distinct("request_id").alias("requests")))
+    table, rows, through = _follow(spark, output, "hourly", HOURLY_SCHEMA)
+    lateness = F.make_dt_interval(secs=F.lit(allowed_lateness_seconds))
+    in_time = F.col("received_at") <= F.col("event_time") + lateness
+    counts = (rows.where(in_time).groupBy(utc_hour_start(F.col("event_time")).alias("window_start"),
+                                          "segment_id", "segment_name")
+              .agg(F.count("*").alias("requests")))
+    merged = (counts.unionByName(table.drop("through")).groupBy("window_start", "segment_id", "segment_name")
+              .agg(F.sum("requests").alias("requests")).withColumn("through", F.lit(through).cast("long")))
+    storage.publish(rows.where(~in_time).select("request_id", "event_time", "received_at", "segment_id"),
+                    f"{output}/late")
+    path = storage.publish(merged.select(*_columns(HOURLY_SCHEMA)), f"{output}/hourly")
+    hourly = spark.read.schema(HOURLY_SCHEMA).parquet(path).drop("through")
+
+    newest = read_scored(spark, output).agg(F.max("received_at").alias("newest"))
+    wait = F.make_dt_interval(secs=F.lit(3600 + allowed_lateness_seconds + log_disorder_seconds))
+    closed = hourly.join(F.broadcast(newest), F.col("window_start") + wait < F.col("newest")).drop("newest")
+    if storage.exists(spark, f"{output}/closed"):
+        known = spark.read.parquet(f"{output}/closed/*").select("window_start", "segment_id")
+        closed = closed.join(known, ["window_start", "segment_id"], "left_anti").select(closed.columns)
+    storage.publish(closed, f"{output}/closed")
+    return hourly

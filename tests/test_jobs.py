@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_result
+from segmentum.functions.quantiles import exact_quantiles
+from segmentum.operators.requests import BODY_FIELDS, parse_body
 from segmentum.plans import customers, reference_sql, requests, segments, streams, training
 from segmentum.plans.segments import saved_model, segment_catalog
 from segmentum.streaming import scoring as stream_scoring
@@ -141,15 +143,86 @@ def test_stream_resumes_without_loss_or_repeats(spark, small):
     assert sorted(got["request_id"]) == sorted(expected["request_id"])
 
 
-def test_hourly_stream_emits_final_hours_equal_to_the_full_counts(spark, small):
-    source = _split_log(small, 4)
-    work = tempfile.mkdtemp(prefix="hourly-")
-    model, catalog = saved_model(spark, small), segment_catalog(spark, small)
-    stream_scoring.run_hourly_counts_stream(spark, source + "/", model, catalog, f"{work}/out",
-                                            f"{work}/ckpt", max_files_per_trigger=1)
-    full = {(r["window_start"], r["segment_id"]): r["requests"]
-            for r in stream_scoring.hourly_counts(spark, f"{work}/out").collect()}
-    emitted = spark.read.parquet(f"{work}/out/hourly").collect()
-    assert emitted, "some hours close before the end of the log"
-    for r in emitted:
-        assert full[(r["window_start"], r["segment_id"])] == r["requests"]
+def test_stream_scores_files_in_any_order(spark, small):
+    """Old files after new ones, one per batch, lose no request."""
+    source, base = _split_log(small, 5), tempfile.mkdtemp(prefix="disorder-")
+    for position, part in enumerate((4, 2, 3, 0, 1)):
+        file = os.path.join(source, f"part-{part:03d}.parquet")
+        os.utime(file, (1_700_000_000 + position, 1_700_000_000 + position))
+    stream_scoring.run_scoring_stream(spark, source + "/", saved_model(spark, small), segment_catalog(spark, small),
+                                      f"{base}/out", f"{base}/checkpoint", max_files_per_trigger=1)
+    scored = stream_scoring.read_scored(spark, f"{base}/out")
+    assert scored.select("batch_id").distinct().count() > 3
+    got = [r[0] for r in scored.select("request_id").collect()]
+    assert sorted(got) == sorted(r[0] for r in requests.score_profile_batch(spark, small).select("request_id").collect())
+
+
+def test_followers_of_the_stream_resume(spark, small):
+    """Tables brought up to date in two steps equal those built at once."""
+    source, base = _split_log(small, 4), tempfile.mkdtemp(prefix="follow-")
+    staged = tempfile.mkdtemp(prefix="arrivals-")
+    for step in (range(3, 1, -1), range(2)):
+        for part in step:
+            os.link(os.path.join(source, f"part-{part:03d}.parquet"), os.path.join(staged, f"part-{part:03d}.parquet"))
+        stream_scoring.run_scoring_stream(spark, staged + "/", saved_model(spark, small), segment_catalog(spark, small),
+                                          f"{base}/out", f"{base}/checkpoint")
+        latest = stream_scoring.update_latest_segments(spark, f"{base}/out")
+        hourly = stream_scoring.update_hourly_counts(spark, f"{base}/out", log_disorder_seconds=40 * 86400)
+    assert sorted(latest.collect()) == sorted(streams.latest_segment_per_customer(spark, small).collect())
+    expected = streams.stream_segment_counts_hourly(spark, small)
+    assert sorted(hourly.collect()) == sorted(expected.collect())
+    output = streams.scored_log(spark, small, 7001)
+    closed = spark.read.parquet(f"{output}/closed/*")
+    assert 0 < closed.count() < expected.count()
+    assert closed.exceptAll(expected).count() == 0
+
+
+def test_jobs_that_run_again_resume_or_replace(spark, small):
+    first = streams.score_profile_stream(spark, small).count()
+    assert streams.score_profile_stream(spark, small).count() == first
+    assert requests.score_profile_batch(spark, small).count() == first
+    assert requests.score_profile_batch(spark, small).count() == first
+
+
+@pytest.mark.parametrize("body, valid", [
+    ("{%s}", True), ("\n\t{%s}", True), ("{%s} tail", False), ("{%s}{%s}", False), ("{%s},{%s}", False),
+    ("[{%s}]", False), ("{'age': 1}", False), ("null", False), ("", False), (None, False)])
+def test_only_one_json_object_is_a_valid_body(spark, body, valid):
+    """Bodies made up for the test."""
+    fields = ", ".join(f'"{name}": 9007199254740993' for name in BODY_FIELDS)
+    row = spark.createDataFrame([(body and body.replace("%s", fields),)], "body string")
+    got = parse_body(row).first()
+    assert got.valid == valid
+    assert got.age == (9007199254740993 if valid else None)
+
+
+def test_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    for values in (rng.normal(0, 1e5, 30_001), rng.integers(0, 5, 1000).astype(float), np.array([2.0, 1.0])):
+        df = spark.createDataFrame([(float(x),) for x in values] + [(None,)], "v double").repartition(4)
+        assert np.allclose(exact_quantiles(df, "v", [0.25, 0.5, 0.75]), np.quantile(values, [0.25, 0.5, 0.75]))
+    assert exact_quantiles(df.where("v is null"), "v", [0.5]) is None
+
+
+def test_reports_do_not_sort_customers(spark, small):
+    plan = segments.revenue_share(spark, small)._jdf.queryExecution().executedPlan().toString()
+    after = plan[:plan.index("TotalSpend")] if "TotalSpend" in plan else plan
+    assert "SortAggregate(key=[segment_id" not in after
+
+
+def test_contact_list_is_numbered_in_order(spark, small):
+    rows = sorted(segments.reengagement_contact_list(spark, small).collect())
+    assert [r.contact_order for r in rows] == list(range(1, len(rows) + 1)) and rows
+    keys = [(-r.NumWebVisitsMonth, r.ID) for r in rows]
+    assert keys == sorted(keys)
+
+
+def test_churn_drift_and_agreement_add_up(spark, small):
+    labelled = segments.score_customer_table(spark, small)
+    churn = segments.churn_risk_by_segment(spark, small).toPandas()
+    assert churn.customers.sum() == labelled.count() and (churn.at_risk <= churn.customers).all()
+    assert all(abs(r.change) > 3 and abs(r.share_pct - r.training_pct - r.change) < 1e-9
+               for r in requests.segment_drift_alert(spark, small).collect())
+    agreement = requests.request_record_agreement(spark, small).toPandas()
+    assert (agreement.anonymous + agreement.unknown + agreement.compared == agreement.scored).all()
+    assert agreement.scored.sum() == requests.score_profile_batch(spark, small).count()
