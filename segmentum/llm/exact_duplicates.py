@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentum.llm.memory import releases_memory
 from segmentum.sources.storage import materialise, scratch_path
 
 SLOTS, MAX_MOVES = 4, 200
@@ -96,6 +97,7 @@ class CuckooIndex:
         return (x for x in self._entries if x is not None)
 
 
+@releases_memory
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [hashlib.sha256((x.as_py() or b"").lower()).digest() for x in batch["text"]]

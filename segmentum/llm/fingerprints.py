@@ -19,6 +19,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentum.llm.memory import releases_memory
 from segmentum.llm.words import chain, hash_terms, split_words
 
 CHAIN_WORDS = 2
@@ -68,6 +69,7 @@ def likeness(a: np.ndarray, b: np.ndarray, least: float = 0.0) -> float:
     return found if found >= least else 0.0
 
 
+@releases_memory
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fingerprint each document and its edit with the row after it.
 

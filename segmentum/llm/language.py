@@ -142,6 +142,7 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["lang", "window"])
 
 
+@releases_memory
 def _predict(batches: Iterator[pa.RecordBatch], model: dict, languages: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentum.llm.components import connected_components
+from segmentum.llm.memory import releases_memory
 from segmentum.llm.words import STEP, mix, shingles
 from segmentum.sources.storage import materialise, scratch_path
 
@@ -88,6 +89,7 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+@releases_memory
 def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, content key and band keys of each document's shingle set."""
     def result(ids, sets):
@@ -114,6 +116,7 @@ def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield result(ids, sets)
 
 
+@releases_memory
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 256):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentum.llm.encoding import PartEncoder
+from segmentum.llm.memory import releases_memory
 from segmentum.sources.storage import materialise, scratch_path
 
 SEQUENCE_LENGTH = 2048
@@ -162,6 +163,7 @@ def complete_bins(sizes: list[int], capacity: int) -> list[list[int]]:
     return best
 
 
+@releases_memory
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: int,
             with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Cut each document's ids into pieces; only the first may be short."""

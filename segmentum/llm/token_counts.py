@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentum.llm.encoding import cut
+from segmentum.llm.memory import releases_memory
 from segmentum.llm.words import trim
 
 TOKEN_LIMIT = 1024
@@ -115,6 +116,7 @@ class TokenCounter:
         return [self._first[x] + sum(map(inner, rest)) for x, rest in zip(first, split, strict=True)]
 
 
+@releases_memory
 def _counts(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     counter = TokenCounter(path)
     for batch in batches:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from segmentum.llm.encoding import PartEncoder
+from segmentum.llm.memory import releases_memory
 from segmentum.sources.storage import scratch_path
 
 END_ID = 1
@@ -109,6 +110,7 @@ def expand(terminals: int, rules: np.ndarray, rule_lengths: np.ndarray, symbols:
     return symbols[start - skipped:stop - skipped]
 
 
+@releases_memory
 def _shards(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Encode documents in order and compress them shard by shard."""
     encoder, end = PartEncoder(path), np.array([end_id], "<u4").tobytes()
@@ -165,6 +167,7 @@ def shard_ids(row: dict, start: int = 0, stop: int | None = None) -> np.ndarray:
                   np.frombuffer(row["symbols"], f"<u{row['symbol_bytes']}").astype(np.int64), start, stop)
 
 
+@releases_memory
 def _documents(batches: Iterator[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):

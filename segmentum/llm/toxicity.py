@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentum.llm.memory import releases_memory
 from segmentum.llm.words import chain, hash_terms, split_words
 
 #: Labelled documents that the model is fitted on at most.  They are chosen by
@@ -59,12 +60,14 @@ def fit(examples: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, np.ndarray]
     return used, weights(sums[used], squares[used]).astype(np.float32)
 
 
+@releases_memory
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = pa.array([features(x.as_py()) for x in batch["text"]], pa.list_(pa.int32()))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], found], ["doc_id", "toxic", "features"])
 
 
+@releases_memory
 def _scores(batches: Iterator[pa.RecordBatch], used: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     table = np.zeros(1 << FEATURE_BITS, np.float32)
     table[used] = weights
