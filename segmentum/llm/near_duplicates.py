@@ -155,7 +155,11 @@ def _compare_all(table: pa.Table, percent: int) -> pa.Table:
     groups = table["group"].to_numpy().copy()
     sets = [x.values.to_numpy().view(np.uint64) for x in table["shingles"]]
     sizes = np.array([len(x) for x in sets])
-    signs = super_min_hash(np.concatenate(sets), sizes, BANDS * BAND_ROWS).astype(np.uint32)
+    # A few sets at a time, since signing needs far more memory than the sets.
+    parts = np.split(np.arange(len(sets)), np.flatnonzero(np.diff(np.cumsum(sizes) // SHINGLES_AT_ONCE)) + 1)
+    signs = np.concatenate([
+        super_min_hash(np.concatenate([sets[i] for i in part]), sizes[part], BANDS * BAND_ROWS).astype(np.uint32)
+        for part in parts])
     least = percent / 100
     expected = BANDS * BAND_ROWS * least - DEVIATIONS * (BANDS * BAND_ROWS * least * (1 - least)) ** 0.5
     within = table["low"][0] == table["high"][0]
