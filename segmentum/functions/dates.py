@@ -22,12 +22,20 @@ def parse_day_first(text: Column, fail: bool = True) -> Column:
     true, else gives NULL.  NULL text gives NULL.
     """
     parsed = F.try_to_date(F.translate(text, "/", "-"), DAY_FIRST_PATTERN)
-    if not fail:
-        return parsed
+    return fail_unless_day_first(text, parsed) if fail else parsed
+
+
+def fail_unless_day_first(text: Column, value: Column) -> Column:
+    """`value`, but raise an error where `text` is no valid day-first date.
+
+    In a filter this checks the dates of rows that the filter drops, and of
+    plans that never read the date itself.
+    """
+    parsed = F.try_to_date(F.translate(text, "/", "-"), DAY_FIRST_PATTERN)
     return F.when(
         parsed.isNull() & text.isNotNull(),
         F.raise_error(F.concat(F.lit("invalid day-first date: "), text)),
-    ).otherwise(parsed)
+    ).otherwise(value)
 
 
 def date_literal(value: dt.date | str) -> Column:

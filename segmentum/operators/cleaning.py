@@ -93,12 +93,11 @@ def clean_customers(raw: DataFrame, income_limit: float = config.INCOME_LIMIT,
     return CleanResult(recode_categories(kept), distinct, fill)
 
 
-def cleaning_audit(raw: DataFrame, income_fill: float | None, after_age: int,
-                   income_limit: float = config.INCOME_LIMIT) -> DataFrame:
-    """One-row audit of cleaning and feature engineering.
+def income_audit(raw: DataFrame, income_fill: float | None,
+                 income_limit: float = config.INCOME_LIMIT) -> DataFrame:
+    """One-row audit of cleaning: repeats, fill value, filled, dropped and kept rows.
 
-    `after_age` is the number of customers that survived the age filter.  The
-    other counts come from one aggregation per ID (partial before the shuffle)
+    The counts come from one aggregation per ID (partial before the shuffle)
     followed by one global aggregation; nothing is collected row by row.
     """
     per_id = raw.groupBy("ID").agg(
@@ -114,9 +113,17 @@ def cleaning_audit(raw: DataFrame, income_fill: float | None, after_age: int,
         F.count_if(F.col("Income").isNull()).alias("income_filled"),
         F.count_if(~kept).alias("income_dropped"),
         F.count_if(kept).alias("after_income"),
-    ).select(
-        "records", "distinct_customers", "income_fill", "income_filled",
-        "income_dropped", "after_income",
+    )
+
+
+def cleaning_audit(raw: DataFrame, income_fill: float | None, after_age: int,
+                   income_limit: float = config.INCOME_LIMIT) -> DataFrame:
+    """One-row audit of cleaning and feature engineering.
+
+    `after_age` is the number of customers that survived the age filter.
+    """
+    return income_audit(raw, income_fill, income_limit).select(
+        "*",
         (F.col("after_income") - F.lit(after_age)).alias("age_dropped"),
         F.lit(after_age).cast("bigint").alias("after_age"),
     )

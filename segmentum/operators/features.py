@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentum import config
-from segmentum.functions.dates import date_literal, parse_day_first
+from segmentum.functions.dates import date_literal, fail_unless_day_first, parse_day_first
 
 # Spend per product category; their sum is TotalSpend.
 SPEND_COLUMNS = ["MntWines", "MntFruits", "MntMeatProducts", "MntFishProducts",
@@ -78,9 +78,10 @@ def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 def engineer_features(clean: DataFrame, as_of: dt.date | str = config.DEFAULT_AS_OF,
                       age_limit: int = config.AGE_LIMIT) -> DataFrame:
     """Derived features, the inclusive age cap (NULL age dropped) and removal of
-    the replaced source columns; everything else passes through."""
+    the replaced source columns; everything else passes through.  An invalid
+    join date fails even in a row that the age cap drops."""
     featured = add_features(clean, as_of)
-    kept = featured.where(F.col("Age") <= F.lit(age_limit))
+    kept = featured.where(fail_unless_day_first(F.col("Dt_Customer"), F.col("Age") <= F.lit(age_limit)))
     return drop_columns(kept, DROPPED_COLUMNS)
 
 

@@ -113,9 +113,31 @@ def approx_income_quantiles(spark: SparkSession, folder: str,
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the export and write the cleaned table; returns the written table."""
+    """Clean the export; returns the written table.
+
+    The job's folder `cleaned-customers` keeps the table and, beside it, an
+    audit of the fill value and of the rows filled, dropped and kept.
+    """
     result = cleaned(spark, folder)
-    return storage.materialise(result.table, storage.scratch_path(spark, "cleaned"))
+    base = storage.job_path(spark, "cleaned-customers", folder)
+    storage.publish(cleaning.income_audit(raw_customers(spark, folder), result.income_fill), f"{base}/audit")
+    return spark.read.parquet(storage.publish(result.table, f"{base}/table"))
+
+
+def load_campaign_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load the export from CSV files below `path` into a typed table.
+
+    Records that cannot be read whole are left out.  The job's folder
+    `campaign-csv` keeps the table, a `quarantine` of those records with the
+    reason, and a `report` of how many were loaded and quarantined.
+    """
+    parsed = storage.materialise(tables.read_marketing_csv(spark, path), storage.scratch_path(spark, "campaign-csv"))
+    base = storage.job_path(spark, "campaign-csv", path)
+    faulty = F.col("reason").isNotNull()
+    storage.publish(parsed.where(faulty).select("record", "reason"), f"{base}/quarantine")
+    storage.publish(parsed.agg(F.count_if(~faulty).alias("loaded"), F.count_if(faulty).alias("quarantined")),
+                    f"{base}/report")
+    return spark.read.parquet(storage.publish(parsed.where(~faulty).drop("record", "reason"), f"{base}/table"))
 
 
 def clean_customers_approx_median(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,9 +161,20 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------ feature engineering
 
 
-def engineer_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned customers with derived features and the age cap; written out."""
-    return storage.materialise(engineered(spark, folder), storage.scratch_path(spark, "engineered"))
+def engineer_features(spark: SparkSession, folder: str,
+                      as_of: dt.date | str = config.DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned customers with derived features and the age cap; returns the written table.
+
+    Writes the cleaned table first.  The job's folder `engineered-customers`
+    keeps the result and an audit of the rows that the age cap dropped.
+    """
+    clean = clean_customers(spark, folder)
+    base = storage.job_path(spark, "engineered-customers", folder)
+    table = spark.read.parquet(storage.publish(features.engineer_features(clean, as_of), f"{base}/table"))
+    before, after = clean.count(), table.count()
+    storage.publish(spark.createDataFrame([(before, before - after, after)],
+                                          "customers bigint, age_dropped bigint, after_age bigint"), f"{base}/audit")
+    return table
 
 
 def rfm_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -303,7 +303,7 @@ def save_and_reload_model(spark: SparkSession, folder: str,
     """Save a model, load it back (primary location, else fallback) and return it."""
     rows = segment_models(spark, folder).where(F.col("model_id") == F.lit(model_id)) \
         .dropDuplicates(["model_id", "segment_id"])
-    base = storage.scratch_path(spark, f"model-{model_id}")
+    base = storage.job_path(spark, "saved-model", folder, model_id)
     primary, fallback = f"{base}/primary", f"{base}/fallback"
     model_io.save_model(rows, primary)
     loaded = model_io.load_model_rows(spark, primary, fallback)

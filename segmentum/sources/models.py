@@ -8,28 +8,25 @@ stored beside it.  Loading tries a primary location and then a fallback.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from segmentum.sources import storage
 from segmentum.sources.tables import MODEL_COLUMNS, bind_by_name
 
 
-def save_model(model_rows: DataFrame, path: str, replace: bool = True) -> None:
-    """Write the model's rows to `path`; an older copy is replaced when `replace`."""
-    mode = "overwrite" if replace else "errorifexists"
-    bind_by_name(model_rows, MODEL_COLUMNS).coalesce(1).write.mode(mode).parquet(path)
+def save_model(model_rows: DataFrame, base: str) -> None:
+    """Save the model's rows below `base`, where they replace an older copy."""
+    storage.publish(bind_by_name(model_rows, MODEL_COLUMNS).coalesce(1), base)
 
 
 def load_model_rows(spark: SparkSession, primary: str, fallback: str | None = None) -> DataFrame:
-    """Model rows from `primary` if it exists, else from `fallback`; neither fails."""
-    errors = []
-    for path in [primary, fallback]:
-        if path is None:
-            continue
-        try:
-            df = spark.read.parquet(path)
-            df.schema  # resolves the location now, so a missing one falls through
-            return bind_by_name(df, MODEL_COLUMNS)
-        except AnalysisException as exc:
-            errors.append(f"{path}: {exc.getErrorClass() or exc}")
-    raise FileNotFoundError("no saved model at " + "; ".join(errors))
+    """Rows of the model saved below `primary`, or else below `fallback`.
+
+    Fails if neither holds a model.  A damaged copy fails too, rather than
+    giving way to an older one.
+    """
+    for base in filter(None, (primary, fallback)):
+        path = storage.current_version(spark, base)
+        if path:
+            return bind_by_name(spark.read.parquet(path), MODEL_COLUMNS)
+    raise FileNotFoundError(f"no saved model at {primary} or {fallback}")

@@ -77,8 +77,9 @@ CATALOG_COLUMNS: list[tuple[str, str]] = [
     ("action", "string"),
 ]
 
-# Text tokens that mean "missing" in CSV exports.
-NA_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None"]
+# Every field is quoted and quotes are doubled, so any text survives.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"',
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def ddl(columns: list[tuple[str, str]]) -> str:
@@ -91,12 +92,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def nan_to_null(column: str) -> Column:
-    """NULL where a floating column holds NaN, else the value."""
-    c = F.col(column)
-    return F.when(~F.isnan(c), c)
-
-
 def bind_by_name(df: DataFrame, columns: list[tuple[str, str]], nan_columns=()) -> DataFrame:
     """Select the declared columns by name, cast to their declared types.
 
@@ -129,27 +124,36 @@ def read_marketing_customers_raw(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_marketing_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Raw marketing export from CSV with a header.
-
-    Every field is read as text, missing-value tokens become NULL, and the
-    declared columns are cast by name, so the column order of the file does
-    not matter and an `NA` token cannot turn a numeric column into text.
+    """Raw marketing export from CSV files with a header, typed by column name.
+
+    Empty fields and NaN income are NULL; all other text stays as it is.  Two
+    columns follow the declared ones: `reason` says why a record cannot be read
+    whole (a number that is none, or a wrong number of fields) and `record`
+    holds its text; both are NULL for good records.  A missing column fails, and
+    so do files whose headers differ.  Fields may hold line breaks, so each file
+    is read by one task.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cleaned = raw.select(
-        *[
-            F.when(~F.trim(F.col(f"`{c}`")).isin(NA_TOKENS), F.col(f"`{c}`")).alias(c)
-            for c in raw.columns
-        ]
-    )
-    exprs = []
-    declared = dict(MARKETING_COLUMNS)
-    for c in cleaned.columns:
-        if c in declared and declared[c] != "string":
-            exprs.append(F.col(f"`{c}`").try_cast(declared[c]).alias(c))
-        else:
-            exprs.append(F.col(f"`{c}`"))
-    return bind_by_name(cleaned.select(*exprs), MARKETING_COLUMNS, nan_columns=("Income",))
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True)
+    names = reader.csv(path).columns
+    missing = [name for name, _ in MARKETING_COLUMNS if name not in names]
+    if missing:
+        raise ValueError(f"missing columns: {missing}")
+    fields = ddl([(name, "string") for name in [*names, "_record"]])
+    rows = reader.options(enforceSchema=False, columnPruning=False,
+                          columnNameOfCorruptRecord="_record").schema(fields).csv(path)
+    reasons = [F.when(F.col("_record").isNotNull(), "wrong number of fields")]
+    columns = []
+    for name, dtype in MARKETING_COLUMNS:
+        text = F.when(F.col(name) != "", F.col(name))
+        value = text.try_cast(dtype)
+        if dtype != "string":
+            reasons.append(F.when(text.isNotNull() & value.isNull(), f"unreadable number in {name}"))
+        if dtype == "double":
+            value = F.when(~F.isnan(value), value)
+        columns.append(value.alias(name))
+    reason = F.coalesce(*reasons)
+    record = F.when(reason.isNotNull(), F.coalesce("_record", F.to_csv(F.struct(*[F.col(f"`{c}`") for c in names]))))
+    return rows.select(*columns, reason.alias("reason"), record.alias("record"))
 
 
 def read_profile_requests(spark: SparkSession, path: str) -> DataFrame:
@@ -167,11 +171,6 @@ def read_segment_catalog(spark: SparkSession, path: str) -> DataFrame:
     return bind_by_name(spark.read.parquet(path), CATALOG_COLUMNS)
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Write a stage table as CSV with a header; replaces earlier output only on request."""
-    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
-
-
-def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Write a stage table as Parquet; replaces earlier output only on request."""
-    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as new CSV files with a header; NULL becomes an empty field."""
+    df.write.mode("errorifexists").options(**CSV_FORMAT, quoteAll=True).csv(path)

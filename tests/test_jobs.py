@@ -15,9 +15,16 @@ from segmentum.functions.quantiles import exact_quantiles
 from segmentum.operators.requests import BODY_FIELDS, parse_body
 from segmentum.plans import customers, reference_sql, requests, segments, streams, training
 from segmentum.plans.segments import saved_model, segment_catalog
+from segmentum.sources import storage
+from segmentum.sources.models import load_model_rows
 from segmentum.streaming import scoring as stream_scoring
 
 
+def _saved(spark, base):
+    """The current version of a job's output."""
+    return spark.read.parquet(storage.current_version(spark, base))
+
+
 def test_train_segment_model_laws(spark, small):
     result = training.train_model(spark, small)
     labelled = result["labelled"].toPandas()
@@ -30,9 +37,9 @@ def test_train_segment_model_laws(spark, small):
     assert (d.argmin(axis=1) == labelled["Segment"].to_numpy()).all()
     for j in range(3):
         assert np.allclose(z[labelled["Segment"].to_numpy() == j].mean(axis=0), centres[j], atol=1e-4)
-    model = spark.read.parquet(f"{result['path']}/model")
-    assert model.count() == 3
-    metrics = spark.read.parquet(f"{result['path']}/metrics").first()
+    model = load_model_rows(spark, f"{result['saved']}/model")
+    assert model.count() == 3 and sorted(r["spend_rank"] for r in model.collect()) == [1, 2, 3]
+    metrics = _saved(spark, f"{result['saved']}/metrics").first()
     assert metrics["inertia"] > 0 and -1 <= metrics["silhouette"] <= 1
 
 
@@ -55,6 +62,9 @@ def test_k_sweep_laws(spark, small):
     assert sorted(r["k"] for r in rows) == list(range(2, 13))
     for r in rows:
         assert 0 <= r["inertia"] <= n * 8 + 1e-6 and -1 <= r["silhouette"] <= 1
+    saved = storage.job_path(spark, "k-sweep", small)
+    assert _saved(spark, f"{saved}/sweep").count() == 11
+    assert load_model_rows(spark, f"{saved}/models").count() == sum(range(2, 13))
 
 
 def test_kmeans_fit_members_sum_to_rows(spark, small):
@@ -226,3 +236,14 @@ def test_churn_drift_and_agreement_add_up(spark, small):
     agreement = requests.request_record_agreement(spark, small).toPandas()
     assert (agreement.anonymous + agreement.unknown + agreement.compared == agreement.scored).all()
     assert agreement.scored.sum() == requests.score_profile_batch(spark, small).count()
+
+
+def test_cleaning_and_feature_jobs_save_their_audits(spark, small):
+    features = customers.engineer_features(spark, small)
+    clean = _saved(spark, storage.job_path(spark, "cleaned-customers", small) + "/table")
+    cleaning = _saved(spark, storage.job_path(spark, "cleaned-customers", small) + "/audit").first()
+    ages = _saved(spark, storage.job_path(spark, "engineered-customers", small) + "/audit").first()
+    whole = customers.cleaning_audit(spark, small).first().asDict()
+    assert whole == {**cleaning.asDict(), "age_dropped": ages["age_dropped"], "after_age": ages["after_age"]}
+    assert clean.count() == cleaning["after_income"] == ages["customers"]
+    assert features.count() == ages["after_age"]
