@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,10 +13,12 @@ from tokenizers import Tokenizer
 from segmentum.llm.words import trim
 
 MAX_CACHED_PARTS = 300_000
-#: White space next to white space, or at either end: such texts are cut only
-#: at single spaces between other characters.
-_UNEVEN = re.compile(r"\s\s|^\s|\s$")
+#: A character with an id of its own after a space, and how many parts it divides at a time.
+DIVIDER, JOINED_PARTS = "|", 200
+_DOUBLE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: Parts without inner white space, the divider or the start of a special token.
+_PLAIN = re.compile(rf"\n?[^\s<{DIVIDER}]+")
 
 
 def cut(text: str | None) -> list[str]:
@@ -25,7 +29,8 @@ def cut(text: str | None) -> list[str]:
     """
     if not text:
         return [""]
-    if _UNEVEN.search(text):
+    if text[0].isspace() or text[-1].isspace() or _DOUBLE_SPACE.search(text):
+        # White space next to white space, or at either end, belongs to its neighbours.
         return _SINGLE_SPACE.split(text)
     return text.replace("\n", " \n").split(" ")
 
@@ -47,17 +52,36 @@ class PartEncoder:
         self._inner: dict[str, bytes] = {}
         self._first: dict[str, bytes] = {}
         self._marks = {x: self._ids([x])[0] for x in ",."}
+        self._divider = np.frombuffer(self._ids([" " + DIVIDER])[0], "<u4")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes()
                 for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _joined_ids(self, parts: list[str]) -> list[bytes]:
+        """Ids of parts that follow a space or begin with a line feed, encoded as one text.
+
+        The library takes half as long for one text as for many short ones.  A
+        divider between the parts shows where each one's ids end.
+        """
+        parts = [x if x[0] == "\n" else " " + x for x in parts]
+        ids = self._ids(["".join([f"{x} {DIVIDER}" for x in parts])])[0]
+        ends = np.flatnonzero(np.frombuffer(ids, "<u4") == self._divider[0])
+        if len(ends) != len(parts):
+            return self._ids(parts)
+        ends = (4 * ends).tolist()
+        return [ids[a:b] for a, b in zip([0, *(x + 4 for x in ends[:-1])], ends, strict=True)]
+
     def _learn(self, cache: dict[str, bytes], new: set[str], space: str) -> None:
         """Add new parts to a cache."""
         marked = {x for x in new if x[-1:] in self._marks and x[-2:-1].isalpha()}
-        new = list((new - marked) | {x[:-1] for x in marked}.difference(cache))
-        for part, ids in zip(new, self._ids([x if x[:1] == "\n" else space + x for x in new]), strict=True):
-            cache[part] = ids
+        new = (new - marked) | {x[:-1] for x in marked}.difference(cache)
+        plain = [x for x in new if _PLAIN.fullmatch(x)] if space and len(self._divider) == 1 else []
+        for begin in range(0, len(plain), JOINED_PARTS):
+            some = plain[begin:begin + JOINED_PARTS]
+            cache.update(zip(some, self._joined_ids(some), strict=True))
+        rest = list(new.difference(plain))
+        cache.update(zip(rest, self._ids([x if x[:1] == "\n" else space + x for x in rest]), strict=True))
         for part in marked:
             cache[part] = cache[part[:-1]] + self._marks[part[-1]]
 
@@ -68,6 +92,12 @@ class PartEncoder:
         split = [cut(x) for x in texts]
         first = [x.pop(0) for x in split]
         self._learn(self._first, set(first).difference(self._first), "")
-        self._learn(self._inner, set().union(*(set(x).difference(self._inner) for x in split)), " ")
+        self._learn(self._inner, set(chain.from_iterable(split)).difference(self._inner), " ")
         inner = self._inner.__getitem__
         return [self._first[x] + b"".join(map(inner, rest)) for x, rest in zip(first, split, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def part_encoder(path: str) -> PartEncoder:
+    """The encoder of a tokenizer file, which a Python worker keeps for its next tasks."""
+    return PartEncoder(path)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentum.llm.encoding import PartEncoder
+from segmentum.llm.encoding import part_encoder
 from segmentum.llm.memory import releases_memory
 from segmentum.sources.storage import materialise, scratch_path
 
@@ -167,7 +167,7 @@ def complete_bins(sizes: list[int], capacity: int) -> list[list[int]]:
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: int,
             with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Cut each document's ids into pieces; only the first may be short."""
-    encoder, end = PartEncoder(path), np.array([end_id], "<u4").tobytes()
+    encoder, end = part_encoder(path), np.array([end_id], "<u4").tobytes()
     for batch in batches:
         for begin in range(0, len(batch), 500):
             part = batch.slice(begin, 500)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from segmentum.llm.encoding import PartEncoder
+from segmentum.llm.encoding import part_encoder
 from segmentum.llm.memory import releases_memory
 from segmentum.sources.storage import scratch_path
 
@@ -43,7 +43,8 @@ def _frequent_pairs(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     left, right = symbols[:-1], symbols[1:]
     cell = (left * 0x9E3779B1 + right * 0x85EBCA6B) >> 7 & ((1 << COUNTER_BITS) - 1)
     counts = np.bincount(cell, minlength=1 << COUNTER_BITS)
-    least = max(LEAST_COUNT, np.partition(counts, -ROUND_RULES)[-ROUND_RULES])
+    full = np.sort(counts[counts >= LEAST_COUNT])
+    least = full[-ROUND_RULES] if len(full) > ROUND_RULES else LEAST_COUNT
     often = counts[cell] >= least
     pairs, number = np.unique(left[often] << 32 | right[often], return_counts=True)
     lefts, rights, chosen = set(), set(), []
@@ -113,7 +114,7 @@ def expand(terminals: int, rules: np.ndarray, rule_lengths: np.ndarray, symbols:
 @releases_memory
 def _shards(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Encode documents in order and compress them shard by shard."""
-    encoder, end = PartEncoder(path), np.array([end_id], "<u4").tobytes()
+    encoder, end = part_encoder(path), np.array([end_id], "<u4").tobytes()
     part, first = TaskContext.get().partitionId(), 0
 
     def shard(doc_ids: list[int], held: list[bytes]) -> pa.RecordBatch:
