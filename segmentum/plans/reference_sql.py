@@ -524,6 +524,16 @@ LATEST_SEGMENT_PER_CUSTOMER_SQL = _WITH_SCORED_REQUESTS + """SELECT customer_id,
 FROM scored WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY event_time DESC, request_id DESC) = 1"""
 
+SEGMENT_HISTORY_SQL = _WITH_SCORED_REQUESTS + """, moves AS (
+  SELECT *, coalesce(segment_id <> lag(segment_id) OVER w, true) AS moved
+  FROM scored WHERE customer_id IS NOT NULL WINDOW w AS (PARTITION BY customer_id ORDER BY event_time, request_id)),
+numbered AS (
+  SELECT *, sum(moved::INT) OVER (PARTITION BY customer_id ORDER BY event_time, request_id) AS stay_no FROM moves)
+SELECT customer_id, stay_no::BIGINT AS stay_no, any_value(segment_id) AS segment_id,
+  any_value(segment_name) AS segment_name, min(event_time) AS valid_from,
+  lead(min(event_time)) OVER (PARTITION BY customer_id ORDER BY stay_no) AS valid_to, count(*) AS requests
+FROM numbered GROUP BY customer_id, stay_no"""
+
 STREAM_SEGMENT_COUNTS_HOURLY_SQL = _WITH_SCORED_REQUESTS + """SELECT
   date_trunc('hour', event_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
   segment_id, any_value(segment_name) AS segment_name, count(DISTINCT request_id) AS requests

@@ -30,6 +30,13 @@ def parsed_requests(spark: SparkSession, folder: str) -> DataFrame:
     return req.parse_distinct(request_log(spark, folder))
 
 
+def segment_names(model: scoring.SegmentModel, catalog: DataFrame) -> DataFrame:
+    """The name of each of a model's segments (k rows)."""
+    ranks = catalog.sparkSession.createDataFrame(
+        [(s, r) for s, r in model.spend_rank.items()], "segment_id int, spend_rank int")
+    return scoring.attach_catalogue(ranks, catalog, model.spend_rank.values()).select("segment_id", "segment_name")
+
+
 def score_parsed(parsed: DataFrame, model: scoring.SegmentModel, catalog: DataFrame) -> DataFrame:
     """Score valid parsed requests: segment, spend rank, catalogue fields, action.
 
@@ -105,11 +112,8 @@ def segment_drift_alert(spark: SparkSession, folder: str, model_id: int = config
                         threshold: float = config.DRIFT_POINTS) -> DataFrame:
     """Days on which a segment's share of requests is far from the training mix."""
     model, catalog = saved_model(spark, folder, model_id), segment_catalog(spark, folder)
-    segments = scoring.attach_catalogue(
-        spark.createDataFrame([(s, r) for s, r in model.spend_rank.items()], "segment_id int, spend_rank int"),
-        catalog, model.spend_rank.values()).select("segment_id", "segment_name")
     customers = score_customer_table(spark, folder, model_id).groupBy("segment_id").agg(F.count("*").alias("customers"))
-    training = segments.join(customers, "segment_id", "left").select(
+    training = segment_names(model, catalog).join(customers, "segment_id", "left").select(
         "segment_id", "segment_name",
         F.coalesce(100.0 * F.col("customers") / F.sum("customers").over(Window.partitionBy()), F.lit(0.0))
         .alias("training_pct"))

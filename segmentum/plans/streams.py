@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentum import config
-from segmentum.plans.requests import SCORED_REQUEST_COLUMNS
+from segmentum.operators import history
+from segmentum.operators.requests import event_time
+from segmentum.plans.requests import SCORED_REQUEST_COLUMNS, segment_names
 from segmentum.plans.segments import saved_model, segment_catalog
 from segmentum.sources import storage, tables
 from segmentum.streaming import scoring as stream_scoring
@@ -56,6 +58,17 @@ def latest_segment_per_customer(spark: SparkSession, folder: str,
     return stream_scoring.update_latest_segments(spark, scored_log(spark, folder, model_id))
 
 
+def segment_history(spark: SparkSession, folder: str, model_id: int = config.DEFAULT_MODEL_ID) -> DataFrame:
+    """Each known customer's stays in segments over time, to see who moved where."""
+    output = scored_log(spark, folder, model_id)
+    scored = stream_scoring.read_scored(spark, output).where("customer_id is not null")
+    stays = history.segment_stays(scored.withColumn("event_time", event_time()))
+    names = segment_names(saved_model(spark, folder, model_id), segment_catalog(spark, folder))
+    named = stays.join(F.broadcast(names), "segment_id", "left").select(  # k rows
+        "customer_id", "stay_no", "segment_id", "segment_name", "valid_from", "valid_to", "requests")
+    return spark.read.parquet(storage.publish(named, f"{output}/history"))
+
+
 def stream_segment_counts_hourly(spark: SparkSession, folder: str,
                                  model_id: int = config.DEFAULT_MODEL_ID) -> DataFrame:
     """Hourly scored requests per segment by event time, late rows left out."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import duckdb_result
 from segmentum.functions.quantiles import exact_quantiles
+from segmentum.operators import scoring
 from segmentum.operators.requests import BODY_FIELDS, parse_body
 from segmentum.plans import customers, reference_sql, requests, segments, streams, training
 from segmentum.plans.segments import saved_model, segment_catalog
@@ -43,6 +44,20 @@ def test_train_segment_model_laws(spark, small):
     assert metrics["inertia"] > 0 and -1 <= metrics["silhouette"] <= 1
 
 
+def test_a_retrained_model_joins_the_saved_ones(spark, small):
+    saved = segments.segment_models(spark, small)
+    registry = training.retrain_and_publish_model(spark, small)
+    earlier, new = registry.where("model_id <= 7002"), registry.where("model_id > 7002")
+    assert sorted(map(str, earlier.collect())) == sorted(map(str, saved.collect()))
+    assert sorted((r["model_id"], r["segment_id"], r["k"]) for r in new.collect()) == [(7003, i, 3) for i in range(3)]
+    # The published model puts every customer into the segment found in training.
+    model = scoring.load_model(registry, 7003)
+    labelled = _saved(spark, f"{storage.job_path(spark, 'trained-model', small, 7003)}/labelled")
+    scored = scoring.assign_segments(customers.engineered(spark, small, as_of=model.as_of), model)
+    both = scored.select("ID", "segment_id").join(labelled.select("ID", "Segment"), "ID", "full")
+    assert both.where("not segment_id <=> Segment").count() == 0 and both.count() == labelled.count()
+
+
 def test_raw_to_named_segments_names_follow_spend(spark, small):
     out = training.raw_to_named_segments(spark, small).toPandas()
     eng = customers.engineered(spark, small).select("ID", "TotalSpend").toPandas()

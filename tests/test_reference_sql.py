@@ -58,6 +58,7 @@ JOBS = {
     "daily_segment_mix": (requests.daily_segment_mix, sql.DAILY_SEGMENT_MIX_SQL),
     "latest_segment_per_customer": (streams.latest_segment_per_customer,
                                     sql.LATEST_SEGMENT_PER_CUSTOMER_SQL),
+    "segment_history": (streams.segment_history, sql.SEGMENT_HISTORY_SQL),
     "stream_segment_counts_hourly": (streams.stream_segment_counts_hourly,
                                      sql.STREAM_SEGMENT_COUNTS_HOURLY_SQL),
     "feature_drift_by_day": (requests.feature_drift_by_day, sql.FEATURE_DRIFT_BY_DAY_SQL),
