@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 FETCHED_VALUES = 10_000
 
 
-def _value_at(values: DataFrame, rank: int, count: int) -> float:
-    """The value `x` at a rank from 0, found between ever closer bounds."""
+def _values_at(values: DataFrame, rank: int, count: int) -> tuple[float, float | None]:
+    """The value `x` at a rank from 0 and the next one, found between ever closer bounds."""
     low, high, below = None, None, 0
     while True:
         inside = values
@@ -21,10 +21,14 @@ def _value_at(values: DataFrame, rank: int, count: int) -> float:
         # One more than wanted tells whether all distinct values were fetched.
         found = inside.groupBy("x").count().orderBy("x").limit(FETCHED_VALUES + 1).collect()
         if len(found) <= FETCHED_VALUES:
-            for value, number in found:
+            for place, (value, number) in enumerate(found):
                 below += number
+                if below > rank + 1:
+                    return value, value
                 if below > rank:
-                    return value
+                    if place + 1 < len(found):
+                        return value, found[place + 1]["x"]
+                    return value, values.where(F.col("x") > value).agg(F.min("x")).first()[0]
         place = (rank - below) / count
         low, high = inside.agg(F.percentile_approx("x", [max(0.0, place - 0.001), min(1.0, place + 0.001)],
                                                    10_000)).first()[0]
@@ -36,10 +40,16 @@ def exact_quantiles(df: DataFrame, column: str, shares: list[float]) -> list[flo
 
     Returns None for a column without values.
     """
-    values = df.select(F.col(f"`{column}`").cast("double").alias("x")).where("x is not null")
-    count = values.count()
-    if not count:
-        return None
-    ranks = [share * (count - 1) for share in shares]
-    at = {rank: _value_at(values, rank, count) for rank in {f(r) for r in ranks for f in (math.floor, math.ceil)}}
-    return [at[math.floor(r)] + (r % 1) * (at[math.ceil(r)] - at[math.floor(r)]) for r in ranks]
+    # Cached, since each step of the search would else compute `df` again.
+    values = df.select(F.col(f"`{column}`").cast("double").alias("x")).where("x is not null").persist()
+    try:
+        count = values.count()
+        if not count:
+            return None
+        results = []
+        for place in (share * (count - 1) for share in shares):
+            value, following = _values_at(values, math.floor(place), count)
+            results.append(value + place % 1 * (following - value) if place % 1 else value)
+        return results
+    finally:
+        values.unpersist()
