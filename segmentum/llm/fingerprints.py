@@ -16,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentum.llm.memory import releases_memory
@@ -33,10 +33,12 @@ def signatures(text: bytes | None) -> np.ndarray:
     A text without any chain has its whole word sequence as its only signature;
     a text without words has none.
     """
-    words = split_words(text)
-    if not words:
+    return _signatures_of_terms(hash_terms(split_words(text)))
+
+
+def _signatures_of_terms(hashes: np.ndarray) -> np.ndarray:
+    if not len(hashes):
         return np.zeros(0, np.uint32)
-    hashes = hash_terms(words)
     anchor = hashes & np.uint64(1) == 1
     content, anchors = np.flatnonzero(~anchor), np.flatnonzero(anchor)
     following = np.searchsorted(content, anchors)
@@ -81,7 +83,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = [batch[x].to_pylist() for x in ("range", "closing", "doc_id")]
             for number, closing, doc_id, text in zip(*columns, batch["text"], strict=True):
                 text = text.as_py() or ""
-                yield number, closing, doc_id, text, signatures(text.encode())
+                terms = hash_terms(split_words(text.encode()))
+                yield number, closing, doc_id, text, terms, _signatures_of_terms(terms)
 
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
@@ -91,13 +94,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(x, t) for x, t in zip(zip(*found, strict=True), types, strict=True)], names)
 
     found = []
-    for (number, closing, doc_id, text, own), (other, _, _, following, next_own) in pairwise(rows()):
+    for (number, closing, doc_id, text, terms, own), (other, _, _, following, _, next_own) in pairwise(rows()):
         if closing or number != other:
             continue
         cut = len(text) // 3
-        edited = (text[:len(text) - cut] + following[:cut]).encode()
-        changed = signatures(edited)
-        found.append((doc_id, len(text), hashlib.sha256(edited).hexdigest(), encode(own), encode(changed),
+        edited = text[:len(text) - cut] + following[:cut]
+        # Terms before the last space that is kept are those of the text.
+        start = text.rfind(" ", 0, len(text) - cut) + 1
+        same = terms[:len(terms) - len(split_words(text[start:].encode()))]
+        changed = _signatures_of_terms(np.append(same, hash_terms(split_words(edited[start:].encode()))))
+        found.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), encode(own), encode(changed),
                       likeness(own, changed), likeness(own, next_own)))
         if len(found) == 1000:
             yield result(found)
@@ -143,8 +149,3 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
                     F.inline(F.when(F.col("closes").isNull(), places).otherwise(F.concat(places, closing))))
             .repartition("range").sortWithinPartitions("range", "closing", F.desc("order"), "text")
             .mapInArrow(_compare, schema))
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of the corpus."""
-    return fingerprint_documents(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -126,14 +126,14 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 [part["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
-def _only(documents: DataFrame, ids: DataFrame) -> DataFrame:
+def only_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose id is in `ids`, which is broadcast only if it is small."""
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return documents.join(ids, "doc_id", "left_semi")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose full shingle sets have the wanted similarity."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
@@ -180,7 +180,7 @@ def _compare_all(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": found.min(axis=1), "b": found.max(axis=1)})
 
 
-def _find_groups(spark: SparkSession, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def find_groups(spark: SparkSession, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Group id for every document of `members` (bucket, doc, size) with a link."""
     # The document that shares most buckets with others is closest to them all,
     # so one comparison with it settles most members of a bucket.
@@ -194,7 +194,7 @@ def _find_groups(spark: SparkSession, members: DataFrame, sets: DataFrame, perce
         scratch_path(spark, "pivots"))
     pairs = (placed.where(F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent)
              .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct())
-    groups = connected_components(_confirmed(pairs, sets, percent))
+    groups = connected_components(confirmed_pairs(pairs, sets, percent))
 
     # Where a bucket still has several groups besides its pivot, compare them.
     grouped = placed.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
@@ -244,9 +244,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
         .select("bucket", "doc", "size"), scratch_path(spark, "buckets"))
     candidates = members.select(F.col("doc").alias("doc_id")).distinct()
     sets = materialise(
-        _only(texts, candidates).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"),
+        only_documents(texts, candidates).mapInArrow(_shingle_sets, "doc_id long, shingles array<long>"),
         scratch_path(spark, "shingles"))
-    groups = _find_groups(spark, members, sets, percent)
+    groups = find_groups(spark, members, sets, percent)
     labels = (nodes.join(groups.withColumnRenamed("doc", "node"), "node", "left")
               .select("content", F.coalesce("group", "node").alias("component_id")))
     own = F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))

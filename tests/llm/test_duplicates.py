@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 
 from segmentum.llm.components import connected_components
 from segmentum.llm.exact_duplicates import CuckooIndex, exact_duplicate_groups
+from segmentum.llm.fingerprint_classes import fingerprint_classes
+from segmentum.llm.fingerprints import likeness, signatures
 from segmentum.llm.near_duplicates import near_duplicate_groups
 
 
@@ -100,3 +102,25 @@ def test_components_match_union_find(spark):
     got = connected_components(spark.createDataFrame(links, "a long, b long").repartition(5)).collect()
     expected = roots(links, nodes | {x for link in links for x in link})
     assert {r.doc: r.group for r in got} == {k: v for k, v in expected.items() if k != v}
+
+
+def test_fingerprint_classes_match_all_pairs(spark, odd_documents, no_documents):
+    """Copies of a few made-up texts with words changed, one of them copied very often."""
+    random.seed(4)
+    rows = []
+    for base, copies in enumerate([150, 12, 12, 12, 12]):
+        words = [random.choice(["the", "of", f"word{random.randrange(300)}"]) for _ in range(random.randrange(60, 300))]
+        for copy in range(copies):
+            changed = list(words)
+            for _ in range(copy % 9):
+                changed[random.randrange(len(words))] = f"new{random.randrange(9999)}"
+            rows.append((copy * 10 + base, " ".join(changed[:len(words) - copy % 5 * 4])))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    sets = {i: signatures(text.encode()) for i, text in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and likeness(sets[a], sets[b], 0.8)]
+    got = {r.doc_id: r.class_id for r in fingerprint_classes(documents, 80).collect()}
+    assert got == roots(links, sets) and 5 < len(set(got.values())) < len(got)
+    odd = fingerprint_classes(odd_documents).collect()
+    assert len(odd) == odd_documents.count()
+    assert {r.doc_id: r.class_id for r in odd} == {x: {2: 1, 3: 1, 9: 8}.get(x, x) for x in [*range(1, 14), None]}
+    assert fingerprint_classes(no_documents).count() == 0
