@@ -31,9 +31,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter, to which no language can be given."""
+    """Drop documents without any letter, to which no language can be given.
+
+    Only `und` with a score of 0 rejects a document; no predicted language does.
+    Without labels to learn from, every document with a letter stays.
+    """
     found = identify_languages(docs, F.lit(False))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) & (F.col("score") == 0)))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -145,20 +145,23 @@ def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @releases_memory
-def _predict(batches: Iterator[pa.RecordBatch], model: dict, languages: list[str]) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], model: dict | None, languages: list[str]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
             texts = [x or "" for x in part["text"].to_pylist()]
-            known = [bool(languages) and _LETTER.search(x) is not None for x in texts]
+            known = [_LETTER.search(x) is not None for x in texts]
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            if any(known):
+            unread = None
+            if model is None:
+                unread = np.array(known, bool)
+            elif any(known):
                 chances = document_probabilities(model, [x.encode() if k else b"" for x, k in zip(texts, known, strict=True)])
                 best = chances.argmax(axis=1)
                 names = [languages[i] if k else UNKNOWN for i, k in zip(best, known, strict=True)]
                 scores = np.minimum(chances.max(axis=1), 1.0)
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["held_out"], pa.array(names, pa.string()), pa.array(scores)],
+                [part["doc_id"], part["held_out"], pa.array(names, pa.string()), pa.array(scores, mask=unread)],
                 ["doc_id", "held_out", "lang_pred", "score"])
 
 
@@ -171,8 +174,8 @@ def identify_languages(documents: DataFrame, held_out: Column) -> DataFrame:
     `held_out`, `lang_pred` and `score`, the mean probability of that language
     over all bytes of the text.
 
-    Texts that are null or have no letter get `und` and 0, as does every text
-    if there is nothing to learn from.
+    Texts that are null or have no letter get `und` and 0.  If there is nothing
+    to learn from, all others get `und` and a null score.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), "text", "lang",

@@ -3,6 +3,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from segmentum.llm import language
 from segmentum.llm.fingerprints import fingerprint_documents, likeness, signatures
 from segmentum.llm.language import identify_languages
@@ -46,6 +47,13 @@ def test_languages_of_odd_rows(odd_documents, no_documents):
     assert identify_languages(no_documents, F.expr(HELD_OUT)).count() == 0
 
 
+def test_documents_without_labels_stay(spark, odd_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    for documents in (odd_documents, unlabelled):
+        kept = {r.doc_id for r in known_language(spark, documents, "").collect()}
+        assert kept == {1, 2, 3, 7, 8, 9, 11, 12, 13, None}
+
+
 def test_toxicity_of_held_out_documents(spark):
     """Texts made up for the test; a few invented insults mark the toxic ones."""
     random = np.random.default_rng(1)
