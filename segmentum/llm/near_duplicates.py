@@ -13,6 +13,7 @@ in blocks of bounded size that are spread over tasks; only the links come out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +28,9 @@ from segmentum.llm.words import STEP, mix, shingles
 from segmentum.sources.storage import materialise, scratch_path
 
 SHINGLE_WORDS = 5
-#: Rows in a band and number of bands: a pair of similarity 0.85 shares no band
-#: with probability (1 - 0.85 ** 8) ** 32 = 0.00004, a pair of 0.5 shares one
-#: with probability 0.12.
-BAND_ROWS, BANDS = 8, 32
+#: A pair of just the wanted similarity shares no band with this probability at
+#: most, and a signature has about so many positions.
+MISSED, POSITIONS = 0.00004, 256
 #: Shingles whose signatures are computed together, which bounds memory.
 SHINGLES_AT_ONCE = 50_000
 #: Documents in a block of comparisons.
@@ -80,23 +80,35 @@ def super_min_hash(elements: np.ndarray, sizes: np.ndarray, length: int) -> np.n
     return signature.reshape(-1, length)
 
 
-def _band_keys(signatures: np.ndarray) -> np.ndarray:
+def band_shape(percent: int) -> tuple[int, int]:
+    """Rows in a band and number of bands for a wanted similarity.
+
+    Longer bands are shared by fewer unlike documents, so they are as long as
+    the signature allows at the accepted rate of missed pairs.
+    """
+    if percent >= 100:
+        return POSITIONS, 1
+    shapes = [(rows, math.ceil(math.log(MISSED) / math.log1p(-(percent / 100) ** rows))) for rows in range(1, 33)]
+    return max((x for x in shapes if x[0] * x[1] <= POSITIONS), default=shapes[0])
+
+
+def _band_keys(signatures: np.ndarray, rows: int, count: int) -> np.ndarray:
     """One 64-bit key for each band of each signature."""
-    bands = signatures.reshape(len(signatures), BANDS, BAND_ROWS)
-    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(signatures), 1))
-    for row in range(BAND_ROWS):
+    bands = signatures.reshape(len(signatures), count, rows)
+    keys = np.tile(np.arange(1, count + 1, dtype=np.uint64), (len(signatures), 1))
+    for row in range(rows):
         keys = mix(keys * STEP + bands[:, :, row])
     return keys.view(np.int64)
 
 
 @releases_memory
-def _fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprint(batches: Iterator[pa.RecordBatch], rows: int, count: int) -> Iterator[pa.RecordBatch]:
     """Size, content key and band keys of each document's shingle set."""
     def result(ids, sets):
         sizes = np.array([len(x) for x in sets])
-        keys = _band_keys(super_min_hash(np.concatenate(sets), sizes, BANDS * BAND_ROWS))
+        keys = _band_keys(super_min_hash(np.concatenate(sets), sizes, rows * count), rows, count)
         lists = pa.ListArray.from_arrays(
-            pa.array(np.arange(0, keys.size + 1, BANDS), pa.int32()), pa.array(keys.ravel()))
+            pa.array(np.arange(0, keys.size + 1, count), pa.int32()), pa.array(keys.ravel()))
         contents = [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets]
         return pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
@@ -158,10 +170,10 @@ def _compare_all(table: pa.Table, percent: int) -> pa.Table:
     # A few sets at a time, since signing needs far more memory than the sets.
     parts = np.split(np.arange(len(sets)), np.flatnonzero(np.diff(np.cumsum(sizes) // SHINGLES_AT_ONCE)) + 1)
     signs = np.concatenate([
-        super_min_hash(np.concatenate([sets[i] for i in part]), sizes[part], BANDS * BAND_ROWS).astype(np.uint32)
+        super_min_hash(np.concatenate([sets[i] for i in part]), sizes[part], POSITIONS).astype(np.uint32)
         for part in parts])
     least = percent / 100
-    expected = BANDS * BAND_ROWS * least - DEVIATIONS * (BANDS * BAND_ROWS * least * (1 - least)) ** 0.5
+    expected = POSITIONS * least - DEVIATIONS * (POSITIONS * least * (1 - least)) ** 0.5
     within = table["low"][0] == table["high"][0]
     links = []
     for at in range(1, len(docs)):
@@ -228,8 +240,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    rows, count = band_shape(percent)
     prints = materialise(
-        texts.mapInArrow(_fingerprint, "doc_id long, n_shingles long, content binary, bands array<long>"),
+        texts.mapInArrow(lambda x: _fingerprint(x, rows, count), "doc_id long, n_shingles long, content binary, bands array<long>"),
         scratch_path(spark, "signatures"))
     # Equal sets are one node from here on, named after their smallest id.
     usable = prints.where("content is not null and doc_id is not null")

@@ -9,7 +9,7 @@ from segmentum.llm.components import connected_components
 from segmentum.llm.exact_duplicates import CuckooIndex, exact_duplicate_groups
 from segmentum.llm.fingerprint_classes import fingerprint_classes
 from segmentum.llm.fingerprints import likeness, signatures
-from segmentum.llm.near_duplicates import near_duplicate_groups
+from segmentum.llm.near_duplicates import band_shape, near_duplicate_groups
 
 
 def roots(links, nodes):
@@ -56,6 +56,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == brute_groups(documents.collect(), 85)
 
 
+def test_bands_miss_few_pairs_at_any_threshold():
+    for percent in range(50, 101):
+        rows, count = band_shape(percent)
+        assert (1 - (percent / 100) ** rows) ** count <= 0.000041 and rows * count <= 256
+
+
 def test_near_duplicates_of_odd_rows(odd_documents, no_documents):
     rows = near_duplicate_groups(odd_documents).collect()
     got = {r.doc_id: (r.component_id, r.kept) for r in rows}
