@@ -4,6 +4,7 @@ import glob
 import math
 import os
 import tempfile
+from functools import partial
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from compare import duckdb_result
 from segmentum.functions.quantiles import exact_quantiles
-from segmentum.operators import scoring
+from segmentum.operators import evaluation, scoring
 from segmentum.operators.requests import BODY_FIELDS, parse_body
 from segmentum.plans import customers, reference_sql, requests, segments, streams, training
 from segmentum.plans.segments import saved_model, segment_catalog
@@ -44,6 +45,15 @@ def test_train_segment_model_laws(spark, small):
     assert metrics["inertia"] > 0 and -1 <= metrics["silhouette"] <= 1
 
 
+def test_the_saved_silhouette_covers_all_customers(spark, small, monkeypatch):
+    monkeypatch.setattr(evaluation, "silhouette_sampled", partial(evaluation.silhouette_sampled, probes=20))
+    result = training.train_model(spark, small)
+    exact = evaluation.silhouette_exact(result["labelled"], "ID", [f"raw_{c}" for c in result["features"]],
+                                        [evaluation.Labelling("Segment", (0, 1, 2))]).first()
+    metrics = _saved(spark, f"{result['saved']}/metrics").first()
+    assert metrics["silhouette"] == pytest.approx(exact["silhouette"], abs=1e-9)
+
+
 def test_a_retrained_model_joins_the_saved_ones(spark, small):
     saved = segments.segment_models(spark, small)
     registry = training.retrain_and_publish_model(spark, small)
