@@ -124,14 +124,16 @@ def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(storage.publish(result.table, f"{base}/table"))
 
 
-def load_campaign_csv(spark: SparkSession, path: str) -> DataFrame:
+def load_campaign_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Load the export from CSV files below `path` into a typed table.
 
     Records that cannot be read whole are left out.  The job's folder
     `campaign-csv` keeps the table, a `quarantine` of those records with the
-    reason, and a `report` of how many were loaded and quarantined.
+    reason, and a `report` of how many were loaded and quarantined.  Set
+    `line_breaks` to false if no field holds one, so that tasks share large files.
     """
-    parsed = storage.materialise(tables.read_marketing_csv(spark, path), storage.scratch_path(spark, "campaign-csv"))
+    parsed = storage.materialise(tables.read_marketing_csv(spark, path, line_breaks),
+                                 storage.scratch_path(spark, "campaign-csv"))
     base = storage.job_path(spark, "campaign-csv", path)
     faulty = F.col("reason").isNotNull()
     storage.publish(parsed.where(faulty).select("record", "reason"), f"{base}/quarantine")

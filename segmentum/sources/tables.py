@@ -123,17 +123,17 @@ def read_marketing_customers_raw(spark: SparkSession, path: str) -> DataFrame:
     return bind_by_name(spark.read.parquet(path), MARKETING_COLUMNS)
 
 
-def read_marketing_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_marketing_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Raw marketing export from CSV files with a header, typed by column name.
 
     Empty fields and NaN income are NULL; all other text stays as it is.  Two
     columns follow the declared ones: `reason` says why a record cannot be read
     whole (a number that is none, or a wrong number of fields) and `record`
     holds its text; both are NULL for good records.  A missing column fails, and
-    so do files whose headers differ.  Fields may hold line breaks, so each file
-    is read by one task.
+    so do files whose headers differ.  If fields may hold line breaks, each file
+    is read by one task; with `line_breaks` false, large files are split.
     """
-    reader = spark.read.options(**CSV_FORMAT, multiLine=True)
+    reader = spark.read.options(**CSV_FORMAT, multiLine=line_breaks)
     names = reader.csv(path).columns
     missing = [name for name, _ in MARKETING_COLUMNS if name not in names]
     if missing:

@@ -34,6 +34,20 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert sorted(map(tuple, loaded.collect())) == sorted(expected)
 
 
+def test_csv_without_line_breaks_is_split_over_tasks(spark):
+    path, rows = _scratch(spark), _customers(spark, [x for x in ODD_TEXTS if x and not set(x) & set("\r\n")] * 40)
+    tables.write_csv(rows.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        assert tables.read_marketing_csv(spark, path).rdd.getNumPartitions() == 1
+        assert tables.read_marketing_csv(spark, path, line_breaks=False).rdd.getNumPartitions() > 3
+        loaded = customers.load_campaign_csv(spark, path, line_breaks=False)
+        assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, rows.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_unreadable_csv_records_are_quarantined(spark):
     path = _scratch(spark)
     names = [name for name, _ in tables.MARKETING_COLUMNS][::-1]
