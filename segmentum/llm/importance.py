@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmentum.llm.joins import join_values
 from segmentum.llm.memory import releases_memory
 from segmentum.operators.reporting import number_in_order
 from segmentum.sources.storage import materialise, scratch_path
@@ -35,9 +36,6 @@ NORMAL = bytes(x + 32 if 65 <= x <= 90 else x if 48 <= x <= 57 or 97 <= x <= 122
                for x in range(256))
 #: Texts whose lines are counted together, and words that are hashed together.
 TEXTS_AT_ONCE, WORDS_AT_ONCE = 2000, 200_000
-#: Lines with more than this share of all occurrences are sent to every task, so
-#: there are at most as many of them as its inverse.
-FREQUENT = 1 / 20_000
 POLYNOMIAL, TABLE_BYTES = 0xEDB88320, 64
 
 
@@ -278,15 +276,9 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = 5, least_wo
                          "row long, doc_id long, digest binary, times long, features long, weight long"),
         scratch_path(spark, "text-lines"))
 
-    total = weighed.agg(F.sum("times")).first()[0] or 0
-    frequent = F.col("all_times") > total * FREQUENT
     values = weighed.select("digest", F.col("times").alias("all_times"), "words", F.col("features").alias("line_features"),
                             F.col("weight").alias("line_weight"))
-    held = rows.where("digest is not null").select("row", "digest", "times")
-    common = held.join(F.broadcast(values.where(frequent)), "digest", "left")
-    joined = (common.where("all_times is not null")
-              .unionByName(common.where("all_times is null").select("row", "digest", "times")
-                           .join(values.where(~frequent), "digest")))
+    joined = join_values(rows.where("digest is not null").select("row", "digest", "times"), values, "digest", "all_times")
     times = F.col("times")
     parts = (rows.where("digest is null").select("row", "doc_id", F.lit(0).cast("long").alias("words"), "features", "weight")
              .unionByName(joined.select("row", F.lit(None).cast("long").alias("doc_id"), (times * F.col("words")).alias("words"),
