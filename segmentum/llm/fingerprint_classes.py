@@ -110,7 +110,7 @@ def linked_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     sets = materialise(texts.where("doc_id is not null")
                        .mapInArrow(_signature_sets, "doc_id long, signatures array<int>").where("size(signatures) > 0"),
-                       scratch_path(spark, "signatures"))
+                       scratch_path(spark, "signatures"), compression="zstd")
     common, counts = _signature_counts(sets)
     together = Window.partitionBy("signature")
     shared = (sets.mapInArrow(lambda x: _rarest(x, common, counts, percent),
@@ -122,13 +122,13 @@ def linked_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
               .select(F.xxhash64("signature", F.col("length") + F.col("up")).alias("bucket"), "doc",
                       F.col("size").cast("long").alias("size"), (F.col("up") == 0).alias("home")))
     members = materialise(placed.withColumn("crowd", F.count("*").over(Window.partitionBy("bucket")))
-                          .where("crowd > 1"), scratch_path(spark, "members"))
+                          .where("crowd > 1"), scratch_path(spark, "members"), compression="zstd")
     pairs = materialise(_possible_pairs(members.where(F.col("crowd") <= PAIRED_DOCUMENTS), percent),
                         scratch_path(spark, "pairs"))
     crowded = members.where(F.col("crowd") > PAIRED_DOCUMENTS).select("bucket", "doc", "size")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowded.select("doc")).distinct()
     full = materialise(only_documents(sets, wanted).select("doc_id", F.col("signatures").cast("array<long>").alias("shingles")),
-                       scratch_path(spark, "sets"))
+                       scratch_path(spark, "sets"), compression="zstd")
     links = confirmed_pairs(pairs, full, percent)
     if not crowded.isEmpty():
         groups = find_groups(spark, crowded, full, percent)

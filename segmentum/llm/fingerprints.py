@@ -128,11 +128,13 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), "text",
-                            F.coalesce(F.col("doc_id").cast("double"), F.lit(-1.0)).alias("order"))
+                            F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("order"))
     count = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = rows.approxQuantile("order", [i / count for i in range(1, count)], 0.1 / count)
+    # Ranges need no exact ids; the order within them does.
+    rows = rows.withColumn("near", F.col("order").cast("double"))
+    cuts = rows.approxQuantile("near", [i / count for i in range(1, count)], 0.1 / count)
     bounds = [-float("inf"), *sorted({0.0, *cuts}), float("inf")]
-    ranged = (Bucketizer(splits=bounds, inputCol="order", outputCol="range").transform(rows)
+    ranged = (Bucketizer(splits=bounds, inputCol="near", outputCol="range").transform(rows)
               .withColumn("range", F.col("range").cast("int")))
     # The first document of each range also closes the range that comes before it.
     firsts = sorted(ranged.groupBy("range").agg(F.max("order")).collect())
@@ -141,7 +143,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     if not firsts:
         return spark.createDataFrame([], schema)
     closes = {first: firsts[(i + 1) % len(firsts)][0] for i, (_, first) in enumerate(firsts)}
-    closes = spark.createDataFrame(list(closes.items()), "order double, closes int")
+    closes = spark.createDataFrame(list(closes.items()), "order long, closes int")
     places = F.array(F.struct("range", F.lit(False).alias("closing")))
     closing = F.array(F.struct(F.col("closes").alias("range"), F.lit(True).alias("closing")))
     return (ranged.join(F.broadcast(closes), "order", "left")

@@ -8,11 +8,11 @@ their last axis, so that numpy works on long runs.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,7 +27,7 @@ TRAINING_DOCUMENTS, TRAINING_WINDOWS = 800, 6
 BATCH, STEPS, RATE = 256, 300, 0.01
 #: Windows that are labelled together.
 WINDOWS_AT_ONCE = 2048
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

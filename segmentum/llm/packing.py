@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentum.llm.encoding import part_encoder
+from segmentum.llm.encoding import byte_encoder
 from segmentum.llm.memory import releases_memory
 from segmentum.sources.storage import materialise, scratch_path
 
@@ -22,6 +22,8 @@ END_ID = 0
 SHARD_TOKENS = 4_000_000
 #: Fillings tried for a sequence, and steps of the search for each sequence.
 FILLINGS, STEPS = 3, 4
+#: Equally long pieces among which one is sought that a sequence does not hold yet.
+CHOICE = 50
 
 
 def _lowest(bits: int) -> int:
@@ -167,7 +169,7 @@ def complete_bins(sizes: list[int], capacity: int) -> list[list[int]]:
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: int,
             with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Cut each document's ids into pieces; only the first may be short."""
-    encoder, end = part_encoder(path), np.array([end_id], "<u4").tobytes()
+    encoder, end = byte_encoder(path), np.array([end_id], "<u4").tobytes()
     for batch in batches:
         for begin in range(0, len(batch), 500):
             part = batch.slice(begin, 500)
@@ -193,10 +195,18 @@ def _pack(table: pa.Table, length: int) -> pa.Table:
     for row in np.argsort(table["place"].to_numpy(), kind="stable").tolist():
         rows.setdefault(int(sizes[row]), []).append(row)
     sequence, offset = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
-    for number, filling in enumerate(complete_bins(sizes.tolist(), length)):
-        at = 0
+    fillings = complete_bins(sizes.tolist(), length)
+    # Equal documents are equally long and so are placed one after the other; in
+    # random order their sequences lie apart.  A sequence takes two of them only
+    # if no other document is as long.
+    crcs = table["ids_crc32"].to_numpy()
+    for number, filling in zip(np.random.default_rng(0).permutation(len(fillings)).tolist(), fillings, strict=True):
+        at, held = 0, set()
         for size in filling:
-            row = rows[size].pop()
+            stock = rows[size]
+            place = next((i for i in range(-1, -1 - min(len(stock), CHOICE), -1) if crcs[stock[i]] not in held), -1)
+            row = stock.pop(place)
+            held.add(crcs[row])
             sequence[row], offset[row] = number, at
             at += size
     if len(sizes):
@@ -206,11 +216,11 @@ def _pack(table: pa.Table, length: int) -> pa.Table:
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH,
-                   end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
+                   end_id: int = END_ID, with_ids: bool = False, in_order: bool = False) -> DataFrame:
     """Pack the token ids of all documents into sequences of at most `length`.
 
     Takes `doc_id` and `text`; other columns are ignored.  `tokenizer` is the
-    path of a byte-pair tokenizer file of the `tokenizers` library, at the same
+    path of a byte-level tokenizer file of the `tokenizers` library, at the same
     place on all machines.  Each document's ids are followed by `end_id`.  Only
     documents longer than a sequence are cut.  Returns a row for each piece:
     `doc_id`, `piece`, `start` (ids of the document before it), `length`,
@@ -218,6 +228,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_
     (those bytes, null unless `with_ids`), `sequence_id` and `offset` (its place
     in that sequence, without gaps).
 
+    With `in_order`, sequences keep to the order of the rows: each run of about
+    four million tokens is packed by itself.  Otherwise rows are dealt at random.
+
     Null texts count as empty and take one token.  Repeated rows and rows
     without an id are packed like any other.
     """
@@ -230,7 +243,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_
     tokens = pieces.agg(F.sum("length")).first()[0] or 0
     shards = max(1, round(tokens / SHARD_TOKENS))
     place = F.xxhash64("doc_id", "piece", "ids_crc32")
-    return (pieces.withColumn("place", place).withColumn("shard", F.pmod("place", F.lit(shards)))
+    shard = F.pmod("place", F.lit(shards))
+    if in_order:
+        # Rows of one file are numbered in order; the number of the file comes first.
+        row = F.monotonically_increasing_id()
+        rows = max(1, pieces.count() // shards)
+        shard = F.shiftright(row, 33) * 4096 + F.floor(row.bitwiseAND(F.lit((1 << 33) - 1)) / rows)
+    return (pieces.withColumn("place", place).withColumn("shard", shard)
             .groupBy("shard").applyInArrow(lambda x: _pack(x, length), schema + ", sequence_id long, offset long"))
 
 

@@ -36,6 +36,8 @@ END, SPACE = b"\n", b" "
 #: Bytes that can occur: all but the white space that the texts no longer have.
 ALPHABET = 256 - 4
 BLOCK_BYTES = 8_000_000
+#: Positions of a block that are worked on together, which bounds memory.
+AT_ONCE = 1_000_000
 #: Blocks for each shard of the trie, most shards, and counts merged at a time.
 SHARD_BLOCKS, MOST_SHARDS, MERGED = 4, 4096, 64
 GRAMS, WORDS = 0, 1
@@ -88,11 +90,20 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 def gram_codes(stream: bytes, sizes: np.ndarray) -> np.ndarray:
     """Code of the context and byte at each position of the texts, ends included."""
     data = np.frombuffer(stream, np.uint8)
-    codes = data[ORDER:].astype(np.uint64)
-    for back in range(1, ORDER + 1):
-        codes |= data[ORDER - back:len(data) - back].astype(np.uint64) << np.uint64(8 * (ORDER + 1 - back))
     scored = np.stack([sizes + 1, np.full(len(sizes), ORDER - 1)], 1).ravel()[:-1]
-    return codes[np.repeat(np.arange(len(scored)) % 2 == 0, scored)]
+    scored = np.repeat(np.arange(len(scored)) % 2 == 0, scored)
+    codes = np.empty(int(np.count_nonzero(scored)), np.uint64)
+    filled = 0
+    for start in range(0, len(scored), AT_ONCE):
+        wanted = scored[start:start + AT_ONCE]
+        near = data[start:start + ORDER + len(wanted)].astype(np.uint64)
+        found = near[ORDER:].copy()
+        for back in range(1, ORDER + 1):
+            found |= near[ORDER - back:len(near) - back] << np.uint64(8 * (ORDER + 1 - back))
+        found = found[wanted]
+        codes[filled:filled + len(found)] = found
+        filled += len(found)
+    return codes
 
 
 class _Questions:
@@ -109,14 +120,21 @@ class _Questions:
         place[order] = np.arange(len(order), dtype=np.int32)
         self.places = place[coded.indices.to_numpy(zero_copy_only=False)]
 
+    def count(self, wanted: np.ndarray) -> np.ndarray:
+        """How often each code occurs at the wanted positions."""
+        total = np.zeros(len(self.codes), np.int64)
+        for start in range(0, len(wanted), AT_ONCE):
+            part = slice(start, start + AT_ONCE)
+            total += np.bincount(self.places[part][wanted[part]], minlength=len(total))
+        return total
+
 
 def _questions(row: dict, shards: int) -> Iterator[tuple[int, _Questions, np.ndarray]]:
-    """Questions of both kinds, each with the document that every code stands in."""
+    """Questions of both kinds, and how many of its positions belong to each document in turn."""
     sizes, words = np.array(row["sizes"]), np.array(row["words"])
-    documents = np.arange(len(sizes))
-    yield GRAMS, _Questions(gram_codes(row["stream"], sizes), GRAMS, shards), np.repeat(documents, sizes + 1)
-    hashes = np.append(hash_words(row["stream"].split()), np.full(len(sizes), END_WORD, np.uint64))
-    yield WORDS, _Questions(hashes, WORDS, shards), np.append(np.repeat(documents, words), documents)
+    yield GRAMS, _Questions(gram_codes(row["stream"], sizes), GRAMS, shards), sizes + 1
+    hashes = np.insert(hash_words(row["stream"].split()), np.cumsum(words), np.uint64(END_WORD))
+    yield WORDS, _Questions(hashes, WORDS, shards), words + 1
 
 
 @releases_memory
@@ -125,8 +143,8 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
             training = ~np.array(row["held_out"], bool)
-            for kind, asked, owner in _questions(row, shards):
-                counts = np.bincount(asked.places[training[owner]], minlength=len(asked.codes))
+            for kind, asked, held in _questions(row, shards):
+                counts = asked.count(np.repeat(training, held))
                 begins = np.flatnonzero(np.diff(asked.shard, prepend=-1))
                 ends = [*begins[1:].tolist(), len(asked.codes)]
                 yield pa.RecordBatch.from_arrays(
@@ -253,16 +271,18 @@ def _score(blocks: pa.Table, answers: pa.Table, shards: int, tokens: int, distin
     row = blocks.to_pylist()[0]
     answers = answers.sort_by([("kind", "ascending"), ("shard", "ascending")])
     columns = {"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_())}
-    for kind, asked, owner in _questions(row, shards):
+    for kind, asked, held in _questions(row, shards):
         own = answers.filter(pc.equal(answers["kind"], kind))
-        values = np.frombuffer(b"".join(own["answers"].to_pylist()), _value_type(kind))[asked.places]
+        values = np.frombuffer(b"".join(own["answers"].to_pylist()), _value_type(kind))
+        begins = np.cumsum(held) - held
         if kind == GRAMS:
-            score = np.bincount(owner, values) / math.log(10)
+            score = np.add.reduceat(values[asked.places], begins, dtype=np.float64) / math.log(10)
             continue
-        columns |= {"n_tokens": pa.array(np.bincount(owner)),
-                    "n_known": pa.array(np.bincount(owner, values > 0).astype(np.int64)),
+        chances = np.log10((values + 1) / (tokens + distinct + 1))
+        columns |= {"n_tokens": pa.array(held),
+                    "n_known": pa.array(np.add.reduceat((values > 0)[asked.places], begins, dtype=np.int64)),
                     "train_tokens": pa.array(np.full(len(score), tokens)),
-                    "base_score": pa.array(np.bincount(owner, np.log10((values + 1) / (tokens + distinct + 1)))),
+                    "base_score": pa.array(np.add.reduceat(chances[asked.places], begins)),
                     "score": pa.array(score)}
     return pa.table(columns)
 
@@ -274,7 +294,7 @@ def _merged_tables(asked: DataFrame, blocks: int) -> DataFrame:
     while True:
         tables = materialise(
             tables.select("kind", "shard", "part", "codes", "counts").groupBy("kind", "shard", "part")
-            .applyInArrow(_merge, TABLE_SCHEMA), scratch_path(spark, "context-counts"))
+            .applyInArrow(_merge, TABLE_SCHEMA), scratch_path(spark, "context-counts"), compression="zstd")
         if parts == 1:
             return tables
         parts = math.ceil(parts / MERGED)
@@ -303,7 +323,7 @@ def score_texts(documents: DataFrame, held_out: Column, block_bytes: int = BLOCK
     blocks = materialise(
         documents.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                          F.col("text").cast("binary").alias("text")).mapInArrow(lambda x: _blocks(x, block_bytes), BLOCK_SCHEMA),
-        scratch_path(spark, "text-blocks"))
+        scratch_path(spark, "text-blocks"), compression="zstd")
     count = blocks.count()
     if not count:
         return spark.createDataFrame([], schema)
@@ -311,7 +331,7 @@ def score_texts(documents: DataFrame, held_out: Column, block_bytes: int = BLOCK
     asked = materialise(
         blocks.mapInArrow(lambda x: _ask(x, shards),
                           "block long, kind int, shard int, entries long, codes binary, counts binary"),
-        scratch_path(spark, "contexts"))
+        scratch_path(spark, "contexts"), compression="zstd")
     tables = _merged_tables(asked, count)
     grams = tables.where(F.col("kind") == GRAMS)
     # At most one row for each sequence of SHARED bytes.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentum.llm.encoding import cut
-from segmentum.llm.memory import releases_memory
+from segmentum.llm.encoding import byte_characters, cut
+from segmentum.llm.memory import emptied_after_task, releases_memory
 from segmentum.llm.words import trim
 
 TOKEN_LIMIT = 1024
@@ -24,16 +25,6 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NEVER = np.iinfo(np.int64).max
 
 
-def _byte_characters() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Printable bytes stand for themselves, the others for characters from 256 on.
-    """
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(x if x in printable else next(others)) for x in range(256)]
-
-
 class TokenCounter:
     """Counts the tokens of texts with a byte-level byte-pair tokenizer file."""
 
@@ -46,12 +37,12 @@ class TokenCounter:
         self._order = np.argsort(keys)
         self._keys = keys[self._order]
         self._merged = np.array([ids[a + b] for a, b in merges], np.int64)
-        self._bytes = np.array([ids[x] for x in _byte_characters()], np.int64)
+        self._bytes = np.array([ids[x] for x in byte_characters()], np.int64)
         special = [x["content"] for x in content["added_tokens"]]
         self._special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
         self._words = regex.compile(PATTERN)
-        self._inner: dict[str, int] = {}
-        self._first: dict[str, int] = {}
+        self._inner: dict[str, int] = emptied_after_task({})
+        self._first: dict[str, int] = emptied_after_task({})
 
     def _ranks(self, symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Rank of the merge of each symbol with the next one in its sequence."""
@@ -116,9 +107,15 @@ class TokenCounter:
         return [self._first[x] + sum(map(inner, rest)) for x, rest in zip(first, split, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def _counter(path: str) -> TokenCounter:
+    """The counter of a tokenizer file, which a Python worker keeps for its next tasks."""
+    return TokenCounter(path)
+
+
 @releases_memory
 def _counts(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    counter = TokenCounter(path)
+    counter = _counter(path)
     for batch in batches:
         for begin in range(0, len(batch), 500):
             part = batch.slice(begin, 500)

@@ -7,6 +7,8 @@ import string
 import numpy as np
 import xxhash
 
+from segmentum.llm.memory import emptied_after_task
+
 MAX_CACHED_WORDS = 150_000
 #: Characters in a short word; in most languages with spaces these are articles,
 #: prepositions and the like.
@@ -17,14 +19,14 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _WordHashes(dict):
-    """Hash of each word seen so far; a Python worker keeps it between batches."""
+    """Hash of each word seen so far; a task keeps it between batches."""
 
     def __missing__(self, word: bytes) -> int:
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
 
-_hashes = _WordHashes()
+_hashes = emptied_after_task(_WordHashes())
 
 
 class _TermHashes(dict):
@@ -40,7 +42,7 @@ class _TermHashes(dict):
         return value
 
 
-_terms = _TermHashes()
+_terms = emptied_after_task(_TermHashes())
 
 
 def trim(cache: dict, limit: int) -> None:

@@ -42,6 +42,10 @@ def test_languages_of_odd_rows(odd_documents, no_documents):
     rows = identify_languages(odd_documents, F.expr(HELD_OUT)).collect()
     assert len(rows) == odd_documents.count()
     assert {r.doc_id for r in rows if r.lang_pred == "und"} == {4, 5, 6, 10}
+    signs = odd_documents.limit(2).withColumn("text", F.lit("½ ² ① ٣ _"))
+    assert {r.lang_pred for r in identify_languages(odd_documents.union(signs), F.expr(HELD_OUT))
+            .where("score = 0").collect()} == {"und"}
+    assert identify_languages(signs, F.expr(HELD_OUT)).where("lang_pred = 'und' and score = 0").count() == 2
     unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in identify_languages(unlabelled, F.expr(HELD_OUT)).collect()} == {"und"}
     assert identify_languages(no_documents, F.expr(HELD_OUT)).count() == 0
@@ -52,6 +56,8 @@ def test_documents_without_labels_stay(spark, odd_documents):
     for documents in (odd_documents, unlabelled):
         kept = {r.doc_id for r in known_language(spark, documents, "").collect()}
         assert kept == {1, 2, 3, 7, 8, 9, 11, 12, 13, None}
+    # Documents without a language get the predicted one, the others keep theirs.
+    assert {r.lang for r in known_language(spark, odd_documents, "").where("doc_id is not null").collect()} == {"en"}
 
 
 def test_toxicity_of_held_out_documents(spark):
@@ -81,7 +87,8 @@ def test_toxicity_of_odd_rows(odd_documents, no_documents, spark):
 
 
 def test_fingerprints_compare_with_the_next_document(corpus, odd_documents, no_documents):
-    for documents in (corpus, odd_documents.where("doc_id is not null").dropDuplicates(["doc_id"])):
+    large = corpus.withColumn("doc_id", F.col("doc_id") + F.lit(1 << 60))
+    for documents in (corpus, large, odd_documents.where("doc_id is not null").dropDuplicates(["doc_id"])):
         rows = sorted(documents.collect(), key=lambda r: -r.doc_id)
         got = {r.doc_id: r for r in fingerprint_documents(documents).collect()}
         assert len(got) == len(rows)

@@ -1,11 +1,14 @@
 import os
 import random
+import sys
+import unicodedata
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from segmentum.llm.encoding import ByteEncoder, PartEncoder
 from segmentum.llm.packing import complete_bins, pack_documents
 from segmentum.llm.token_counts import count_tokens
 from segmentum.llm.token_files import compress, expand, read_token_files, write_token_files
@@ -33,6 +36,27 @@ def test_counts_match_the_library(documents):
                   for r in count_tokens(documents, BYTES).collect()) == expected
 
 
+@pytest.mark.parametrize("path, encoder", [(WORDS, PartEncoder), (BYTES, ByteEncoder)])
+def test_ids_match_the_library_for_every_letter(path, encoder):
+    letters = (chr(x) for x in range(sys.maxunicode + 1) if unicodedata.category(chr(x))[0] == "L")
+    texts = [f"ab{x}, {x}. c{x}" for x in letters]
+    texts += ["KAYSERİ, ANKARA", " " * 1_000_000 + "a", "a" * 100_000, "a <|endoftext|> b", "\n\n x\n", "it's don'T", ""]
+    library = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert encoder(path).encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in library]
+
+
+def test_copies_lie_apart(spark, corpus):
+    """Each document comes twice, once in either half of the rows."""
+    rows = corpus.repartition(1)
+    pieces = pack_documents(rows.union(rows).coalesce(1), BYTES, in_order=True).where("length < 2048").collect()
+    places = {}
+    for piece in pieces:
+        places.setdefault((piece.doc_id, piece.piece), []).append(piece.sequence_id)
+    assert all(len(x) == 2 for x in places.values())
+    # Where no other document is as long, two copies can still fill a sequence together.
+    assert sum(abs(a - b) <= 1 for a, b in places.values()) < 0.1 * len(places)
+
+
 def test_token_files_return_all_ids_in_order(spark, documents):
     path = scratch_path(spark, "token-test")
     write_token_files(documents, WORDS, path)
