@@ -31,13 +31,21 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letter, to which no language can be given.
+    """Give each document its language; drop those without any letter, which have none.
 
-    Only `und` with a score of 0 rejects a document; no predicted language does.
-    Without labels to learn from, every document with a letter stays.
+    Documents that have a language keep it; the others get the predicted one.
+    Only `und` with a score of 0 rejects a document.  Without labels to learn
+    from, every document with a letter stays as it is.
     """
-    found = identify_languages(docs, F.lit(False))
-    return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) & (F.col("score") == 0)))
+    found = materialise(identify_languages(docs, F.lit(False)), scratch_path(spark, "languages"))
+    kept = _without(docs, found.where((F.col("lang_pred") == UNKNOWN) & (F.col("score") == 0)))
+    missing = docs.where("lang is null").select("doc_id").distinct()
+    names = (found.where(F.col("lang_pred") != UNKNOWN).join(missing, "doc_id", "left_semi")
+             .groupBy("doc_id").agg(F.max("lang_pred").alias("_predicted")))
+    if missing.count() <= BROADCAST_IDS:
+        names = F.broadcast(names)
+    return (kept.join(names, "doc_id", "left").withColumn("lang", F.coalesce("lang", "_predicted"))
+            .select(docs.columns))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,13 +59,15 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of small sources to reach the weights of the mix."""
-    return mix_sources(docs).select(docs.columns)
+    """Repeat documents of small sources to reach the weights of the mix, in its order."""
+    return (mix_sources(docs).repartition("mix_block").sortWithinPartitions("mix_block", "mix_order")
+            .select(docs.columns))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens of all documents into training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).drop("ids")
+    """Pack the tokens of all documents into training sequences that keep to the order of the mix."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(docs, tokenizer, in_order=True).drop("ids")
 
 
 STAGES = [

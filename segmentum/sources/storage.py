@@ -47,14 +47,14 @@ def job_path(spark: SparkSession, name: str, folder: str, model_id: int | None =
     return f"{checkpoint_root(spark)}/segmentum/jobs/{name}-{key}"
 
 
-def materialise(df: DataFrame, path: str) -> DataFrame:
+def materialise(df: DataFrame, path: str, **options) -> DataFrame:
     """Write `df` as Parquet to a new `path` and read it back.
 
     This cuts the lineage at a table in shared storage: iterative work that
     follows (k-means, sweeps) re-reads the table instead of recomputing the
     shuffle that produced it, and a lost executor costs only a file read.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
