@@ -106,35 +106,19 @@ def gram_codes(stream: bytes, sizes: np.ndarray) -> np.ndarray:
     return codes
 
 
-class _Questions:
-    """The distinct codes of one kind in a block, by shard, and where each occurs."""
+def _by_shard(codes: np.ndarray, kind: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of distinct codes by shard and code, and their shards in that order."""
+    keys = codes >> np.uint64(8 * (ORDER + 1 - SHARED)) if kind == GRAMS else codes
+    shard = (mix(keys) % np.uint64(shards)).astype(np.int32)
+    order = np.lexsort((codes, shard))
+    return order, shard[order]
 
-    def __init__(self, codes: np.ndarray, kind: int, shards: int):
-        coded = pa.array(codes).dictionary_encode()
-        found = coded.dictionary.to_numpy(zero_copy_only=False)
-        keys = found >> np.uint64(8 * (ORDER + 1 - SHARED)) if kind == GRAMS else found
-        shard = (mix(keys) % np.uint64(shards)).astype(np.int32)
-        order = np.lexsort((found, shard))
-        self.codes, self.shard = found[order], shard[order]
-        place = np.empty(len(order), np.int32)
-        place[order] = np.arange(len(order), dtype=np.int32)
-        self.places = place[coded.indices.to_numpy(zero_copy_only=False)]
-
-    def count(self, wanted: np.ndarray) -> np.ndarray:
-        """How often each code occurs at the wanted positions."""
-        total = np.zeros(len(self.codes), np.int64)
-        for start in range(0, len(wanted), AT_ONCE):
-            part = slice(start, start + AT_ONCE)
-            total += np.bincount(self.places[part][wanted[part]], minlength=len(total))
-        return total
-
-
-def _questions(row: dict, shards: int) -> Iterator[tuple[int, _Questions, np.ndarray]]:
-    """Questions of both kinds, and how many of its positions belong to each document in turn."""
+
+def _codes(row: dict) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Codes of both kinds at all positions of a block, and how many belong to each document in turn."""
     sizes, words = np.array(row["sizes"]), np.array(row["words"])
-    yield GRAMS, _Questions(gram_codes(row["stream"], sizes), GRAMS, shards), sizes + 1
-    hashes = np.insert(hash_words(row["stream"].split()), np.cumsum(words), np.uint64(END_WORD))
-    yield WORDS, _Questions(hashes, WORDS, shards), words + 1
+    yield GRAMS, gram_codes(row["stream"], sizes), sizes + 1
+    yield WORDS, np.insert(hash_words(row["stream"].split()), np.cumsum(words), np.uint64(END_WORD)), words + 1
 
 
 @releases_memory
@@ -143,14 +127,20 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
     for batch in batches:
         for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
             training = ~np.array(row["held_out"], bool)
-            for kind, asked, held in _questions(row, shards):
-                counts = asked.count(np.repeat(training, held))
-                begins = np.flatnonzero(np.diff(asked.shard, prepend=-1))
-                ends = [*begins[1:].tolist(), len(asked.codes)]
+            for kind, codes, held in _codes(row):
+                own = codes[np.repeat(training, held)]
+                codes.sort()
+                own.sort()
+                codes = codes[np.append(True, codes[1:] != codes[:-1])]
+                counts = np.searchsorted(own, codes, "right") - np.searchsorted(own, codes)
+                order, shard = _by_shard(codes, kind, shards)
+                codes, counts = codes[order], counts[order]
+                begins = np.flatnonzero(np.diff(shard, prepend=-1))
+                ends = [*begins[1:].tolist(), len(codes)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row["block"]] * len(begins), pa.int64()), pa.array([kind] * len(begins), pa.int32()),
-                     pa.array(asked.shard[begins]), pa.array(ends - begins),
-                     pa.array([_pack(asked.codes[a:b]) for a, b in zip(begins, ends, strict=True)], pa.binary()),
+                     pa.array(shard[begins]), pa.array(ends - begins),
+                     pa.array([_pack(codes[a:b]) for a, b in zip(begins, ends, strict=True)], pa.binary()),
                      pa.array([counts[a:b].tobytes() for a, b in zip(begins, ends, strict=True)], pa.binary())],
                     ["block", "kind", "shard", "entries", "codes", "counts"])
 
@@ -271,18 +261,22 @@ def _score(blocks: pa.Table, answers: pa.Table, shards: int, tokens: int, distin
     row = blocks.to_pylist()[0]
     answers = answers.sort_by([("kind", "ascending"), ("shard", "ascending")])
     columns = {"doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_())}
-    for kind, asked, held in _questions(row, shards):
+    for kind, codes, held in _codes(row):
         own = answers.filter(pc.equal(answers["kind"], kind))
-        values = np.frombuffer(b"".join(own["answers"].to_pylist()), _value_type(kind))
+        coded = pa.array(codes).dictionary_encode()
+        order, _ = _by_shard(coded.dictionary.to_numpy(zero_copy_only=False), kind, shards)
+        values = np.empty(len(order), _value_type(kind))
+        values[order] = np.frombuffer(b"".join(own["answers"].to_pylist()), values.dtype)
+        places = coded.indices.to_numpy(zero_copy_only=False)
         begins = np.cumsum(held) - held
         if kind == GRAMS:
-            score = np.add.reduceat(values[asked.places], begins, dtype=np.float64) / math.log(10)
+            score = np.add.reduceat(values[places], begins, dtype=np.float64) / math.log(10)
             continue
         chances = np.log10((values + 1) / (tokens + distinct + 1))
         columns |= {"n_tokens": pa.array(held),
-                    "n_known": pa.array(np.add.reduceat((values > 0)[asked.places], begins, dtype=np.int64)),
+                    "n_known": pa.array(np.add.reduceat((values > 0)[places], begins, dtype=np.int64)),
                     "train_tokens": pa.array(np.full(len(score), tokens)),
-                    "base_score": pa.array(np.add.reduceat(chances[asked.places], begins)),
+                    "base_score": pa.array(np.add.reduceat(chances[places], begins)),
                     "score": pa.array(score)}
     return pa.table(columns)
 

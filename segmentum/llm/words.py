@@ -18,21 +18,10 @@ MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    """Hash of each word seen so far; a task keeps it between batches."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = emptied_after_task(_WordHashes())
-
-
 class _TermHashes(dict):
-    """Like `_WordHashes`, without the punctuation around a word.
+    """Hash of each word seen so far, without the punctuation around it.
 
-    The lowest bit tells whether the word is short.
+    A task keeps it between batches.  The lowest bit tells whether the word is short.
     """
 
     def __missing__(self, word: bytes) -> int:
@@ -66,8 +55,7 @@ def split_words(text: bytes | None) -> list[bytes]:
 
 def hash_words(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash for each word, in order."""
-    trim(_hashes, MAX_CACHED_WORDS)
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def hash_terms(words: list[bytes]) -> np.ndarray:
