@@ -16,7 +16,7 @@ from segmentum import config
 from segmentum.operators import evaluation, features, reporting, scoring
 from segmentum.plans import customers
 from segmentum.sources import models as model_io
-from segmentum.sources import storage, tables
+from segmentum.sources import registry, storage, tables
 
 SCORED_COLUMNS = ["ID", "model_id", "segment_id", "spend_rank", "segment_name", "color", "icon",
                   "description", "strategy", "traits", "action"]
@@ -32,8 +32,8 @@ def segment_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def saved_model(spark: SparkSession, folder: str,
                 model_id: int = config.DEFAULT_MODEL_ID) -> scoring.SegmentModel:
-    """One saved model; an unknown id fails."""
-    return scoring.load_model(segment_models(spark, folder), model_id)
+    """One model of the registry, published ones included; an unknown id fails."""
+    return scoring.load_model(registry.all_models(spark, folder), model_id)
 
 
 def labelled_customers(spark: SparkSession, folder: str,

@@ -13,7 +13,9 @@ batches that they have not seen, and published as a new version each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentum import config
@@ -26,7 +28,7 @@ from segmentum.sources.tables import REQUEST_COLUMNS, ddl
 SCORED_SCHEMA = ("request_id bigint, sent_at timestamp, received_at timestamp, source string, "
                  "customer_id bigint, segment_id int, spend_rank int, segment_name string, "
                  "color string, icon string, description string, strategy string, "
-                 "traits array<string>, action string")
+                 "traits array<string>, action string, model_id bigint")
 QUARANTINE_SCHEMA = ("request_id bigint, received_at timestamp, source string, body string, "
                      "error string")
 LATEST_SCHEMA = ("customer_id bigint, request_id bigint, event_time timestamp, segment_id int, "
@@ -69,15 +71,32 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
 
 
-def run_scoring_stream(spark: SparkSession, source: str, model: scoring.SegmentModel,
+def model_periods(releases: list[tuple[int | None, int]]) -> Column:
+    """Id of the model that was current when a request arrived.
+
+    `releases` holds the time in microseconds from which each model is current,
+    None for the start.  The first one also has all earlier requests.
+    """
+    releases = sorted(releases, key=lambda x: (x[0] is not None, x[0] or 0))
+    current = F.lit(releases[0][1])
+    for since, model_id in releases[1:]:
+        current = F.when(F.unix_micros("received_at") >= since, model_id).otherwise(current)
+    return current.cast("bigint")
+
+
+def run_scoring_stream(spark: SparkSession, source: str, model: scoring.SegmentModel | list[scoring.SegmentModel],
                        catalog: DataFrame, output: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, current: Column | None = None) -> None:
     """Score every request available at `source` and stop.
 
+    With several models, `current` gives the id of the one that scores a request.
+
     Valid requests are appended to `output`/scored, invalid ones with their
     reason to `output`/quarantine.  Run again with the same checkpoint to pick
     up only what arrived since; a bad record never stops the stream.
     """
+    models = model if isinstance(model, list) else [model]
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = req.parse_distinct(batch).persist()
         try:
@@ -86,9 +105,11 @@ def run_scoring_stream(spark: SparkSession, source: str, model: scoring.SegmentM
                                                  & F.col("received_at").between(first, last)).select("request_id")
                        for read in (read_scored, read_quarantine)]
             new = parsed.join(earlier[0].unionByName(earlier[1]), "request_id", "left_anti")
-            scored = scoring.attach_catalogue(
-                scoring.assign_segments(new.where("valid").withColumns(scoring.request_feature_columns()), model),
-                catalog, model.spend_rank.values())
+            valid = new.where("valid").withColumns(scoring.request_feature_columns())
+            scored = reduce(DataFrame.unionByName, [
+                scoring.attach_catalogue(
+                    scoring.assign_segments(valid if current is None else valid.where(current == one.model_id), one),
+                    catalog, one.spend_rank.values()) for one in models])
             for rows, name, schema in ((scored, "scored", SCORED_SCHEMA),
                                        (new.where("not valid"), "quarantine", QUARANTINE_SCHEMA)):
                 rows.select(*_columns(schema)).write.mode("overwrite").parquet(f"{output}/{name}/batch_id={batch_id}")
@@ -145,8 +166,9 @@ def update_hourly_counts(spark: SparkSession, output: str,
               .agg(F.count("*").alias("requests")))
     merged = (counts.unionByName(table.drop("through")).groupBy("window_start", "segment_id", "segment_name")
               .agg(F.sum("requests").alias("requests")).withColumn("through", F.lit(through).cast("long")))
-    storage.publish(rows.where(~in_time).select("request_id", "event_time", "received_at", "segment_id"),
-                    f"{output}/late")
+    # Late rows stay under the number of their batch, so that a repeated run replaces them.
+    (rows.where(~in_time).select("request_id", "event_time", "received_at", "segment_id", "batch_id")
+     .write.partitionBy("batch_id").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{output}/late"))
     path = storage.publish(merged.select(*_columns(HOURLY_SCHEMA)), f"{output}/hourly")
     hourly = spark.read.schema(HOURLY_SCHEMA).parquet(path).drop("through")
 

@@ -3,6 +3,7 @@
 import glob
 import math
 import os
+import shutil
 import tempfile
 from functools import partial
 
@@ -17,7 +18,7 @@ from segmentum.operators import evaluation, scoring
 from segmentum.operators.requests import BODY_FIELDS, parse_body
 from segmentum.plans import customers, reference_sql, requests, segments, streams, training
 from segmentum.plans.segments import saved_model, segment_catalog
-from segmentum.sources import storage
+from segmentum.sources import registry, storage
 from segmentum.sources.models import load_model_rows
 from segmentum.streaming import scoring as stream_scoring
 
@@ -61,13 +62,44 @@ def test_a_retrained_model_joins_the_saved_ones(spark, small):
     assert sorted(map(str, earlier.collect())) == sorted(map(str, saved.collect()))
     assert sorted((r["model_id"], r["segment_id"], r["k"]) for r in new.collect()) == [(7003, i, 3) for i in range(3)]
     # The published model puts every customer into the segment found in training.
-    model = scoring.load_model(registry, 7003)
     labelled = _saved(spark, f"{storage.job_path(spark, 'trained-model', small, 7003)}/labelled")
-    scored = scoring.assign_segments(customers.engineered(spark, small, as_of=model.as_of), model)
+    scored = segments.score_customer_table(spark, small, 7003)
     both = scored.select("ID", "segment_id").join(labelled.select("ID", "Segment"), "ID", "full")
     assert both.where("not segment_id <=> Segment").count() == 0 and both.count() == labelled.count()
 
 
+def test_retraining_adds_models_only_for_new_data(spark, small):
+    folder = tempfile.mkdtemp(prefix="customers-")
+    for name in ("segment_models", "segment_catalog", "marketing_customers"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), folder)
+    moved = training.retrain_and_rescore(spark, folder)
+    old = segments.score_customer_table(spark, folder, 7002).select("ID", "segment_id", "segment_name")
+    assert {r.model_id for r in moved.collect()} == {7003} and registry.current_model(spark, folder) == 7003
+    assert moved.select("ID", "old_segment_id", "old_segment_name").exceptAll(old).isEmpty()
+    again = training.retrain_and_rescore(spark, folder)
+    assert sorted(again.collect()) == sorted(moved.collect()) and registry.releases(spark, folder).count() == 1
+
+    export = pq.read_table(os.path.join(folder, "marketing_customers.parquet"))
+    pq.write_table(export.slice(100), os.path.join(folder, "marketing_customers.parquet"))
+    assert {r.model_id for r in training.retrain_and_rescore(spark, folder).collect()} == {7004}
+    registry.release_model(spark, folder, 7003)
+    assert registry.current_model(spark, folder) == 7003
+    with pytest.raises(ValueError, match="unknown model_id"):
+        registry.release_model(spark, folder, 1)
+
+
+def test_a_failed_training_changes_no_registry(spark, small):
+    folder = tempfile.mkdtemp(prefix="customers-")
+    shutil.copy(os.path.join(small, "segment_models.parquet"), folder)
+
+    def fail(model_id):
+        raise RuntimeError(model_id)
+
+    with pytest.raises(RuntimeError, match="7003"):
+        registry.publish_model(spark, folder, "some data", fail)
+    assert registry.all_models(spark, folder).agg(F.max("model_id")).first()[0] == 7002
+
+
 def test_raw_to_named_segments_names_follow_spend(spark, small):
     out = training.raw_to_named_segments(spark, small).toPandas()
     eng = customers.engineered(spark, small).select("ID", "TotalSpend").toPandas()
@@ -212,6 +244,32 @@ def test_followers_of_the_stream_resume(spark, small):
     assert closed.exceptAll(expected).count() == 0
 
 
+def test_streams_follow_a_rewritten_log(spark, small):
+    """Half a log is scored, then the whole one takes its place."""
+    folder = tempfile.mkdtemp(prefix="rewritten-")
+    for name in ("segment_models", "segment_catalog"):
+        shutil.copy(os.path.join(small, f"{name}.parquet"), folder)
+    log = pq.read_table(os.path.join(small, "profile_requests.parquet"))
+    jobs = [streams.score_profile_stream, streams.latest_segment_per_customer, streams.segment_history,
+            streams.stream_segment_counts_hourly, streams.predictions_json_export]
+    late = []
+    for part in (log.slice(0, len(log) // 2), log, log):
+        pq.write_table(part, os.path.join(folder, "profile_requests.parquet"))
+        found = [sorted(map(str, job(spark, folder).collect())) for job in jobs]
+        late.append(spark.read.parquet(f"{streams.scored_log(spark, folder, 7001)}/late").count())
+    assert found == [sorted(map(str, job(spark, small).collect())) for job in jobs]
+    assert found[0] == sorted(map(str, requests.score_profile_batch(spark, folder).collect()))
+    assert late[0] < late[1] == late[2]
+
+
+def test_late_rows_stay_when_nothing_arrives(spark, small):
+    streams.stream_segment_counts_hourly(spark, small)
+    late = f"{streams.scored_log(spark, small, 7001)}/late"
+    before = sorted(map(str, spark.read.parquet(late).collect()))
+    streams.stream_segment_counts_hourly(spark, small)
+    assert before and sorted(map(str, spark.read.parquet(late).collect())) == before
+
+
 def test_jobs_that_run_again_resume_or_replace(spark, small):
     first = streams.score_profile_stream(spark, small).count()
     assert streams.score_profile_stream(spark, small).count() == first
