@@ -33,11 +33,10 @@ def distinct_requests(df: DataFrame) -> DataFrame:
 def parse_distinct(df: DataFrame) -> DataFrame:
     """Parse request rows, then keep one row per request_id.
 
-    Only invalid rows carry their body through the shuffle.  Parsing comes
-    first so that a filter on `valid` stays above it and the parser runs once
-    per row.
+    Rows are first spread by their id, so that a log of few files is parsed by
+    many tasks; the removal of repeats needs no further shuffle.
     """
-    parsed = parse_body(df)
+    parsed = parse_body(df.repartition("request_id"))
     body = F.when(~F.col("valid"), F.col("body"))
     return distinct_requests(parsed.withColumn("body", body))
 
