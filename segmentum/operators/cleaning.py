@@ -86,28 +86,29 @@ def clean_customers(raw: DataFrame, income_limit: float = config.INCOME_LIMIT,
     limit are dropped; alias marital statuses become 'Single'.  Every column
     passes through with its name and type.
     """
-    distinct = distinct_records(raw)
+    return clean_distinct(distinct_records(raw), income_limit, approx_median)
+
+
+def clean_distinct(distinct: DataFrame, income_limit: float = config.INCOME_LIMIT,
+                   approx_median: bool = False) -> CleanResult:
+    """As `clean_customers`, for records that are distinct already."""
     fill = median_value(distinct, "Income", approx=approx_median)
     filled = fill_nulls(distinct, "Income", fill)
     kept = filled.where(upper_limit("Income", income_limit))
     return CleanResult(recode_categories(kept), distinct, fill)
 
 
-def income_audit(raw: DataFrame, income_fill: float | None,
+def income_audit(distinct: DataFrame, records: int, income_fill: float | None,
                  income_limit: float = config.INCOME_LIMIT) -> DataFrame:
     """One-row audit of cleaning: repeats, fill value, filled, dropped and kept rows.
 
-    The counts come from one aggregation per ID (partial before the shuffle)
-    followed by one global aggregation; nothing is collected row by row.
+    `records` is the number of rows before repeats were removed.  The rest is
+    one scan of the distinct records.
     """
-    per_id = raw.groupBy("ID").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first(F.col("Income"), ignorenulls=False).alias("Income"),
-    )
     filled = F.coalesce(F.col("Income"), F.lit(income_fill).cast("double"))
     kept = F.coalesce(filled < F.lit(income_limit), F.lit(False))
-    return per_id.agg(
-        F.sum("copies").cast("bigint").alias("records"),
+    return distinct.agg(
+        F.lit(records).cast("bigint").alias("records"),
         F.count(F.lit(1)).alias("distinct_customers"),
         F.lit(income_fill).cast("double").alias("income_fill"),
         F.count_if(F.col("Income").isNull()).alias("income_filled"),
@@ -116,13 +117,13 @@ def income_audit(raw: DataFrame, income_fill: float | None,
     )
 
 
-def cleaning_audit(raw: DataFrame, income_fill: float | None, after_age: int,
+def cleaning_audit(distinct: DataFrame, records: int, income_fill: float | None, after_age: int,
                    income_limit: float = config.INCOME_LIMIT) -> DataFrame:
     """One-row audit of cleaning and feature engineering.
 
     `after_age` is the number of customers that survived the age filter.
     """
-    return income_audit(raw, income_fill, income_limit).select(
+    return income_audit(distinct, records, income_fill, income_limit).select(
         "*",
         (F.col("after_income") - F.lit(after_age)).alias("age_dropped"),
         F.lit(after_age).cast("bigint").alias("after_age"),

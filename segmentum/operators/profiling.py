@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from segmentum.functions.quantiles import exact_quantiles
+from segmentum.functions.quantiles import column_quantiles, exact_quantiles
 
 
 def _missing(df: DataFrame, column: str) -> Column:
@@ -129,19 +129,19 @@ def box_stats(df: DataFrame, column: str) -> DataFrame:
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per column: count, mean, sample std, min, exact quartiles and max; NULLs skipped."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(x).alias(f"n_{i}"), F.avg(x).alias(f"mean_{i}"),
-                 F.stddev_samp(x).alias(f"std_{i}"), F.min(x).alias(f"min_{i}"),
-                 F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q_{i}"), F.max(x).alias(f"max_{i}")]
-    structs = [F.struct(F.lit(c).alias("feature"), F.col(f"n_{i}").alias("count"),
-                        F.col(f"mean_{i}").alias("mean"), F.col(f"std_{i}").alias("std"),
-                        F.col(f"min_{i}").alias("min"), F.col(f"q_{i}")[0].alias("q25"),
-                        F.col(f"q_{i}")[1].alias("q50"), F.col(f"q_{i}")[2].alias("q75"),
-                        F.col(f"max_{i}").alias("max"))
-               for i, c in enumerate(columns)]
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    held = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in columns]).persist()
+    try:
+        quartiles = column_quantiles(held, columns, [0.25, 0.5, 0.75])
+        found = held.agg(*[f(F.col(f"`{c}`")).alias(f"{f.__name__}_{i}") for i, c in enumerate(columns)
+                           for f in (F.count, F.avg, F.stddev_samp, F.min, F.max)]).first()
+    finally:
+        held.unpersist()
+    rows = []
+    for i, (c, q) in enumerate(zip(columns, quartiles, strict=True)):
+        count, mean, std, least, most = found[5 * i:5 * i + 5]
+        rows.append((c, count, mean, std, least, *(q or [None] * 3), most))
+    return df.sparkSession.createDataFrame(
+        rows, "feature string, count bigint, mean double, std double, min double, q25 double, q50 double, q75 double, max double")
 
 
 def smallest_keys(df: DataFrame, key: str, n: int) -> list:

@@ -112,15 +112,22 @@ def approx_income_quantiles(spark: SparkSession, folder: str,
 # ----------------------------------------------------------------- cleaning
 
 
+def _distinct_customers(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """One record per customer, written once for all steps that read them."""
+    return storage.materialise(cleaning.distinct_records(raw), storage.scratch_path(spark, "distinct-customers"))
+
+
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the export; returns the written table.
 
     The job's folder `cleaned-customers` keeps the table and, beside it, an
     audit of the fill value and of the rows filled, dropped and kept.
     """
-    result = cleaned(spark, folder)
+    raw = raw_customers(spark, folder)
+    distinct = _distinct_customers(spark, raw)
+    result = cleaning.clean_distinct(distinct)
     base = storage.job_path(spark, "cleaned-customers", folder)
-    storage.publish(cleaning.income_audit(raw_customers(spark, folder), result.income_fill), f"{base}/audit")
+    storage.publish(cleaning.income_audit(distinct, raw.count(), result.income_fill), f"{base}/audit")
     return spark.read.parquet(storage.publish(result.table, f"{base}/table"))
 
 
@@ -155,9 +162,10 @@ def clean_customers_approx_median(spark: SparkSession, folder: str) -> DataFrame
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning did: repeats, fill value, filled nulls, rows dropped and kept."""
     raw = raw_customers(spark, folder)
-    result = cleaning.clean_customers(raw)
+    distinct = _distinct_customers(spark, raw)
+    result = cleaning.clean_distinct(distinct)
     after_age = features.engineer_features(result.table).count()
-    return cleaning.cleaning_audit(raw, result.income_fill, after_age)
+    return cleaning.cleaning_audit(distinct, raw.count(), result.income_fill, after_age)
 
 
 # ------------------------------------------------------ feature engineering

@@ -381,6 +381,7 @@ def segment_analytics_report(spark: SparkSession, folder: str,
     model_info = F.struct(
         F.lit("K-Means").alias("algorithm"), F.lit(len(feats)).alias("features_used"),
         F.lit(sil["silhouette"] if sil else None).cast("double").alias("silhouette_score"),
+        F.lit(sil["sample_size"] if sil else 0).cast("bigint").alias("silhouette_sample_size"),
         F.lit(float(sum(pca.explained_ratio[:2]))).alias("pca_variance_explained"))
     return derived.agg(
         F.sum("count").cast("bigint").alias("total_customers"),

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duckdb_result
-from segmentum.functions.quantiles import exact_quantiles
+from segmentum.functions.quantiles import column_quantiles, exact_quantiles
 from segmentum.operators import evaluation, scoring
 from segmentum.operators.requests import BODY_FIELDS, parse_body
 from segmentum.plans import customers, reference_sql, requests, segments, streams, training
@@ -46,13 +46,16 @@ def test_train_segment_model_laws(spark, small):
     assert metrics["inertia"] > 0 and -1 <= metrics["silhouette"] <= 1
 
 
-def test_the_saved_silhouette_covers_all_customers(spark, small, monkeypatch):
+def test_the_saved_silhouette_says_what_it_covers(spark, small, monkeypatch):
     monkeypatch.setattr(evaluation, "silhouette_sampled", partial(evaluation.silhouette_sampled, probes=20))
-    result = training.train_model(spark, small)
+    found = {}
+    for sampled in (False, True):
+        result = training.train_model(spark, small, sampled_silhouette=sampled)
+        found[sampled] = _saved(spark, f"{result['saved']}/metrics").first()
     exact = evaluation.silhouette_exact(result["labelled"], "ID", [f"raw_{c}" for c in result["features"]],
                                         [evaluation.Labelling("Segment", (0, 1, 2))]).first()
-    metrics = _saved(spark, f"{result['saved']}/metrics").first()
-    assert metrics["silhouette"] == pytest.approx(exact["silhouette"], abs=1e-9)
+    assert found[False]["silhouette"] == pytest.approx(exact["silhouette"], abs=1e-9)
+    assert found[False]["silhouette_points"] == found[False]["rows"] and found[True]["silhouette_points"] == 20
 
 
 def test_a_retrained_model_joins_the_saved_ones(spark, small):
@@ -297,6 +300,19 @@ def test_quantiles_match_numpy(spark):
     assert exact_quantiles(df.where("v is null"), "v", [0.5]) is None
 
 
+def test_quantiles_of_several_columns(spark):
+    """More values than are ever fetched, with a tie across most ranks, nulls and an empty column."""
+    rng = np.random.default_rng(5)
+    normal, tied = rng.normal(0, 9, 60_000), np.sort(rng.integers(0, 9, 60_000)).astype(float)
+    tied[9000:50_000] = 4.0
+    rows = [(float(a), float(b) if b < 8 else None, None) for a, b in zip(normal, np.sort(tied), strict=True)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    shares = [0.0, 0.01, 0.25, 0.5, 1 / 3, 0.99, 1.0]
+    got = column_quantiles(df, ["a", "b", "c"], shares)
+    assert got[2] is None
+    assert np.allclose(got[:2], [np.quantile(normal, shares), np.quantile(tied[tied < 8], shares)], rtol=0, atol=1e-12)
+
+
 def test_reports_do_not_sort_customers(spark, small):
     plan = segments.revenue_share(spark, small)._jdf.queryExecution().executedPlan().toString()
     after = plan[:plan.index("TotalSpend")] if "TotalSpend" in plan else plan

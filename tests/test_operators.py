@@ -66,7 +66,7 @@ def test_invalid_join_date_fails(spark):
 def test_cleaning_audit_laws(edge):
     result = cleaning.clean_customers(edge)
     kept = features.engineer_features(result.table, AS_OF).count()
-    row = cleaning.cleaning_audit(edge, result.income_fill, kept).first()
+    row = cleaning.cleaning_audit(result.distinct, edge.count(), result.income_fill, kept).first()
     assert row["records"] == 8 and row["distinct_customers"] == 7 and row["income_filled"] == 1
     assert row["income_dropped"] + row["after_income"] == row["distinct_customers"]
     assert row["age_dropped"] + row["after_age"] == row["after_income"] and row["after_age"] == 4
