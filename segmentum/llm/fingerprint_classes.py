@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from segmentum.llm.components import connected_components
-from segmentum.llm.fingerprints import fingerprint_documents, signatures
+from segmentum.llm.fingerprints import common_words, fingerprint_documents, signatures
 from segmentum.llm.memory import releases_memory
 from segmentum.llm.near_duplicates import BROADCAST_IDS, confirmed_pairs, find_groups, only_documents
 from segmentum.sources.storage import materialise, scratch_path
@@ -33,11 +33,11 @@ PAIRED_DOCUMENTS = 100
 
 
 @releases_memory
-def _signature_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signature_sets(batches: Iterator[pa.RecordBatch], common_terms: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            sets = [signatures(x.as_py()).view(np.int32) for x in part["text"]]
+            sets = [signatures(x.as_py(), common_terms).view(np.int32) for x in part["text"]]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.list_(pa.int32()))],
                                              ["doc_id", "signatures"])
 
@@ -104,12 +104,13 @@ def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
             .select("a", "b").distinct())
 
 
-def linked_documents(documents: DataFrame, percent: int = 80) -> DataFrame:
+def linked_documents(documents: DataFrame, percent: int = 80, common_terms: np.ndarray | None = None) -> DataFrame:
     """Class of every document that is linked to another one, as `doc`, `group`."""
     spark = documents.sparkSession
+    common_terms = common_words(documents) if common_terms is None else common_terms
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     sets = materialise(texts.where("doc_id is not null")
-                       .mapInArrow(_signature_sets, "doc_id long, signatures array<int>").where("size(signatures) > 0"),
+                       .mapInArrow(lambda x: _signature_sets(x, common_terms), "doc_id long, signatures array<int>").where("size(signatures) > 0"),
                        scratch_path(spark, "signatures"), compression="zstd")
     common, counts = _signature_counts(sets)
     together = Window.partitionBy("signature")
@@ -162,4 +163,5 @@ def fingerprint_classes(documents: DataFrame, percent: int = 80) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of the corpus, with the class of near duplicates of each document."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return with_classes(fingerprint_documents(documents), linked_documents(documents))
+    common = common_words(documents)
+    return with_classes(fingerprint_documents(documents, common), linked_documents(documents, common_terms=common))

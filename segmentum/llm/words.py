@@ -10,9 +10,6 @@ import xxhash
 from segmentum.llm.memory import emptied_after_task
 
 MAX_CACHED_WORDS = 150_000
-#: Characters in a short word; in most languages with spaces these are articles,
-#: prepositions and the like.
-SHORT_WORD = 3
 PUNCTUATION = string.punctuation.encode()
 MIX_1, MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -21,13 +18,11 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 class _TermHashes(dict):
     """Hash of each word seen so far, without the punctuation around it.
 
-    A task keeps it between batches.  The lowest bit tells whether the word is short.
+    A task keeps it between batches.
     """
 
     def __missing__(self, word: bytes) -> int:
-        bare = word.strip(PUNCTUATION)
-        short = len(bare.decode()) <= SHORT_WORD
-        value = self[word] = xxhash.xxh3_64_intdigest(bare) & ~1 | short
+        value = self[word] = xxhash.xxh3_64_intdigest(word.strip(PUNCTUATION))
         return value
 
 
@@ -59,10 +54,7 @@ def hash_words(words: list[bytes]) -> np.ndarray:
 
 
 def hash_terms(words: list[bytes]) -> np.ndarray:
-    """One 64-bit hash for each word without its surrounding punctuation.
-
-    Hashes of short words are odd, all others even.
-    """
+    """One 64-bit hash for each word without its surrounding punctuation."""
     trim(_terms, MAX_CACHED_WORDS)
     return np.fromiter(map(_terms.__getitem__, words), np.uint64, len(words))
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from segmentum.llm.components import connected_components
 from segmentum.llm.exact_duplicates import CuckooIndex, exact_duplicate_groups
 from segmentum.llm.fingerprint_classes import fingerprint_classes
-from segmentum.llm.fingerprints import likeness, signatures
+from segmentum.llm.fingerprints import common_words, likeness, signatures
 from segmentum.llm.near_duplicates import band_shape, near_duplicate_groups
 
 
@@ -122,7 +122,8 @@ def test_fingerprint_classes_match_all_pairs(spark, odd_documents, no_documents)
                 changed[random.randrange(len(words))] = f"new{random.randrange(9999)}"
             rows.append((copy * 10 + base, " ".join(changed[:len(words) - copy % 5 * 4])))
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    sets = {i: signatures(text.encode()) for i, text in rows}
+    common = common_words(documents)
+    sets = {i: signatures(text.encode(), common) for i, text in rows}
     links = [(a, b) for a in sets for b in sets if a < b and likeness(sets[a], sets[b], 0.8)]
     got = {r.doc_id: r.class_id for r in fingerprint_classes(documents, 80).collect()}
     assert got == roots(links, sets) and 5 < len(set(got.values())) < len(got)

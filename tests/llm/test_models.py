@@ -1,13 +1,15 @@
 import hashlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
 from segmentum.llm import language
-from segmentum.llm.fingerprints import fingerprint_documents, likeness, signatures
+from segmentum.llm.fingerprints import common_words, fingerprint_documents, likeness, signatures
 from segmentum.llm.language import identify_languages
 from segmentum.llm.toxicity import score_toxicity
+from segmentum.llm.words import hash_terms, split_words
 
 HELD_OUT = "crc32(cast(cast(doc_id as string) as binary)) % 3 = 1"
 
@@ -92,17 +94,37 @@ def test_fingerprints_compare_with_the_next_document(corpus, odd_documents, no_d
         rows = sorted(documents.collect(), key=lambda r: -r.doc_id)
         got = {r.doc_id: r for r in fingerprint_documents(documents).collect()}
         assert len(got) == len(rows)
+        common = common_words(documents)
         for row, following in zip(rows, rows[1:] + rows[:1], strict=True):
             text, other = row.text or "", following.text or ""
             edited = text[:len(text) - len(text) // 3] + other[:len(text) // 3]
             found = got[row.doc_id]
             assert (found.n_chars, found.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-            assert found.near_edited == likeness(signatures(text.encode()), signatures(edited.encode()))
-            assert found.near_next == likeness(signatures(text.encode()), signatures(other.encode()))
+            assert found.near_edited == likeness(signatures(text.encode(), common), signatures(edited.encode(), common))
+            assert found.near_next == likeness(signatures(text.encode(), common), signatures(other.encode(), common))
     assert fingerprint_documents(odd_documents).count() == odd_documents.count()
     assert fingerprint_documents(no_documents).count() == 0
 
 
+def test_anchors_are_the_most_frequent_words(corpus, no_documents):
+    counts = Counter(w for r in corpus.collect() for w in hash_terms(split_words((r.text or "").encode())).tolist())
+    total, before, expected = sum(counts.values()), 0, set()
+    for word, number in sorted(counts.items(), key=lambda x: (-x[1], np.uint64(x[0]).astype(np.int64))):
+        if before < total / 3 and number * 1000 >= total:
+            expected.add(word)
+        before += number
+    assert set(common_words(corpus).tolist()) == expected and len(expected) > 20
+    assert len(common_words(no_documents)) == 0
+
+
+def test_edits_of_texts_without_anchors_stay_alike():
+    words = [f"word{i}" for i in range(300)]
+    none = np.zeros(0, np.uint64)
+    edited = words[:200] + ["other"] * 100
+    assert 0.4 < likeness(*(signatures(" ".join(x).encode(), none) for x in (words, edited))) < 1
+    assert len(signatures(b"two words", none)) == 1 and len(signatures(b"", none)) == 0
+
+
 def test_likeness_is_jaccard():
     a, b = np.array([1, 2, 3, 5]), np.array([2, 3, 4])
     assert likeness(a, b) == 2 / 5
