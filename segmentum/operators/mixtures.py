@@ -109,16 +109,17 @@ def _fit_once(assembled: DataFrame, scaled: DataFrame, features: list[str], k: i
     raise CollapsedFit("the mixture did not settle")
 
 
-def fit_mixture(scaled: DataFrame, features: list[str], k: int = config.K, seed: int = config.SEED) -> Mixture:
+def fit_mixture(scaled: DataFrame, features: list[str], k: int = config.K, seed: int = config.SEED,
+                restarts: int = RESTARTS) -> Mixture:
     """Fit k normal distributions with full covariances to standardised features.
 
     `scaled` should be a materialised table without nulls in `features`, which
     must all vary.  A fit whose segments collapse is repeated from other rows;
-    after `RESTARTS` such fits this fails.
+    after `restarts` such fits this fails.
     """
     assembled = (VectorAssembler(inputCols=list(features), outputCol="x").transform(scaled).select("x").persist())
     try:
-        for attempt in range(RESTARTS):
+        for attempt in range(restarts):
             try:
                 return _fit_once(assembled, scaled, features, k, seed + attempt)
             except CollapsedFit as error:

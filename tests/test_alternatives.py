@@ -35,7 +35,7 @@ def test_mixture_has_settled_and_can_be_used_again(spark, small):
 def test_mixture_of_equal_rows_fails(spark):
     rows = spark.createDataFrame([(float(i % 2), float(i % 2)) for i in range(20)], "a double, b double")
     with pytest.raises(ValueError, match="no mixture of 3 segments"):
-        mixtures.fit_mixture(rows, ["a", "b"])
+        mixtures.fit_mixture(rows, ["a", "b"], restarts=1)
 
 
 def test_density_segments_match_all_pairs(spark, small):
