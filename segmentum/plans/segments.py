@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmentum import config
-from segmentum.operators import evaluation, features, reporting, scoring
+from segmentum.operators import evaluation, features, reporting, scoring, silhouette_bound
 from segmentum.plans import customers
 from segmentum.sources import models as model_io
 from segmentum.sources import registry, storage, tables
@@ -199,6 +199,15 @@ def sampled_silhouette(spark: SparkSession, folder: str,
                       "sample_size", "silhouette")
 
 
+def silhouette_within_error(spark: SparkSession, folder: str, model_id: int = config.DEFAULT_MODEL_ID,
+                            error: float = 0.02) -> DataFrame:
+    """Raw silhouette that is certain to be within `error` of the exact one, over all customers."""
+    labelled, model = labelled_customers(spark, folder, model_id)
+    found = silhouette_bound.silhouette_within(labelled, "ID", list(model.features), _labelling(model), error)
+    return found.select(F.lit(model.model_id).cast("bigint").alias("model_id"), "points", "silhouette",
+                        F.lit(error).alias("largest_error"))
+
+
 def _pca(spark: SparkSession, folder: str):
     labelled, model = labelled_customers(spark, folder)
     return labelled, model, evaluation.fit_pca(labelled, list(model.features))
