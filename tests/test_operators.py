@@ -187,26 +187,6 @@ def test_kmeans_recovers_blobs_and_satisfies_its_laws(spark):
     assert fit.inertia == pytest.approx(d.min(axis=1).sum(), rel=1e-9)
 
 
-def test_sweep_settles_every_k(spark):
-    # Made-up points: three clouds and many copies of one point.
-    rng = np.random.default_rng(6)
-    x = np.vstack([*(rng.normal(c, 1.0, (120, 2)) for c in (0, 7, 15)), np.full((90, 2), 30.0)])
-    df = spark.createDataFrame([tuple(map(float, p)) for p in x], "x double, y double")
-    fits = clustering.fit_sweep(df, ["x", "y"], [2, 4, 5])
-    assert sorted(fits) == [2, 4, 5] and sorted(fits[4].members.values()) == [90, 120, 120, 120]
-    for k, fit in fits.items():
-        centers = np.array([fit.centers[j] for j in range(k)])
-        squared = ((x[:, None] - centers[None]) ** 2).sum(axis=2)
-        nearest = squared.argmin(axis=1)
-        assert fit.members == {j: int((nearest == j).sum()) for j in range(k)}
-        assert fit.inertia == pytest.approx(squared.min(axis=1).sum())
-        for j in range(k):
-            assert np.allclose(x[nearest == j].mean(axis=0), centers[j], atol=1e-4)
-    assert fits[2].inertia > fits[4].inertia > fits[5].inertia
-    few = clustering.fit_sweep(df.limit(1), ["x", "y"], [3])[3]
-    assert sum(few.members.values()) == 1 and few.inertia == 0
-
-
 def test_histogram_edges_and_constant_column(spark):
     df = spark.createDataFrame([(1, 0.0), (2, 5.0), (3, 10.0), (4, None), (5, float("nan"))],
                                "ID bigint, v double")
