@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmentum.operators.evaluation import Labelling, cluster_sizes, mean_scores, point_columns
-from segmentum.operators.tiles import TILE_PAIRS, meet, tiled_points, vectors_of
+from segmentum.operators.tiles import meet, tiled_points, vectors_of
 from segmentum.sources.storage import materialise, scratch_path
 
 #: Points in a tile, unless that makes more tiles than the summaries sent to tasks may describe.
@@ -111,7 +111,7 @@ def silhouette_within(points: DataFrame, key: str, features: list[str], labellin
         own, at = a["tile"].iloc[0], vectors_of(a)
         others, of = vectors_of(b, "o_x"), b["o_l_0"].to_numpy()
         sums = np.stack([distance_sums(at, others[of == c], share) for c in labelling.clusters], axis=1)
-        if own == a["other"].iloc[0]:
+        if own == b["o_tile"].iloc[0]:
             far = ~np.isin(tile, near_tiles(own))
             belongs = (label[far, None] == np.array(labelling.clusters)).astype(float)
             for i in range(0, len(at), BLOCK_ROWS):
@@ -120,7 +120,7 @@ def silhouette_within(points: DataFrame, key: str, features: list[str], labellin
 
     near = materialise(tiled.select("tile").distinct().mapInPandas(list_near, "tile bigint, other bigint"),
                        scratch_path(points.sparkSession, "silhouette-pairs"))
-    sums = meet(tiled, tiled.select("tile", "x", "l_0"), near, near.count(), add_up,
+    sums = meet(tiled, tiled.select("tile", "x", "l_0"), near, len(np.unique(tile)), add_up,
                 ", ".join(["pid bigint", "l_0 int", *[f"{c} double" for c in columns]]))
     per_point = sums.groupBy("pid", "l_0").agg(*[F.sum(c).alias(c) for c in columns])
     return mean_scores(per_point, sizes, [labelling]).select("points", "silhouette")
