@@ -153,6 +153,21 @@ def test_sampled_silhouette_stays_close_with_fewer_probes(spark):
     assert several["silhouette"] == pytest.approx(exact, abs=1e-9)
 
 
+def test_exact_silhouette_returns_few_sums_per_tile(spark):
+    rng = np.random.default_rng(8)
+    # A few far points make the others look close together.
+    pts = rng.normal(size=(600, 2)) * np.where(np.arange(600) % 50 == 0, 1e6, 10)[:, None]
+    labels = np.stack([rng.integers(0, 3, 600), rng.integers(0, 2, 600)], axis=1)
+    df = spark.createDataFrame([(i, *map(float, p), *map(int, l)) for i, (p, l) in enumerate(zip(pts, labels, strict=True))],
+                               "ID bigint, a double, b double, k3 int, k2 int").repartition(2)
+    used = [evaluation.Labelling("k3", (0, 1, 2)), evaluation.Labelling("k2", (0, 1))]
+    got = {r.labelling: r.silhouette for r in evaluation.silhouette_exact(df, "ID", ["a", "b"], used, tile_rows=20).collect()}
+    assert got == pytest.approx({"k3": _brute_silhouette(pts, labels[:, 0]), "k2": _brute_silhouette(pts, labels[:, 1])}, abs=1e-9)
+    tiles = evaluation._point_tiles(evaluation.point_columns(df, "ID", ["a", "b"], used), used, 20)
+    # The sums of a tile do not grow in number with the tiles that it is compared with.
+    assert tiles.count() >= 30 and evaluation._tile_sums(tiles, used, 3).count() <= 3 * tiles.count()
+
+
 def test_silhouette_of_one_used_cluster_is_null(spark):
     df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0)], "ID bigint, x double, label int")
     got = evaluation.silhouette_exact(df, "ID", ["x"], [evaluation.Labelling("label", (0, 1))]).first()
