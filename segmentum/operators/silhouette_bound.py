@@ -121,6 +121,7 @@ def silhouette_within(points: DataFrame, key: str, features: list[str], labellin
     near = materialise(tiled.select("tile").distinct().mapInPandas(list_near, "tile bigint, other bigint"),
                        scratch_path(points.sparkSession, "silhouette-pairs"))
     sums = meet(tiled, tiled.select("tile", "x", "l_0"), near, len(np.unique(tile)), add_up,
-                ", ".join(["pid bigint", "l_0 int", *[f"{c} double" for c in columns]]))
+                ", ".join(["pid bigint", "l_0 int", *[f"{c} double" for c in columns]]),
+                lambda found: found.groupby(["pid", "l_0"], as_index=False).sum())
     per_point = sums.groupBy("pid", "l_0").agg(*[F.sum(c).alias(c) for c in columns])
     return mean_scores(per_point, sizes, [labelling]).select("points", "silhouette")
