@@ -74,7 +74,7 @@ def test_a_retrained_model_joins_the_saved_ones(spark, small):
 def test_retraining_adds_models_only_for_new_data(spark, small):
     folder = tempfile.mkdtemp(prefix="customers-")
     for name in ("segment_models", "segment_catalog", "marketing_customers"):
-        shutil.copy(os.path.join(small, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     moved = training.retrain_and_rescore(spark, folder)
     old = segments.score_customer_table(spark, folder, 7002).select("ID", "segment_id", "segment_name")
     assert {r.model_id for r in moved.collect()} == {7003} and registry.current_model(spark, folder) == 7003
@@ -251,7 +251,7 @@ def test_streams_follow_a_rewritten_log(spark, small):
     """Half a log is scored, then the whole one takes its place."""
     folder = tempfile.mkdtemp(prefix="rewritten-")
     for name in ("segment_models", "segment_catalog"):
-        shutil.copy(os.path.join(small, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     log = pq.read_table(os.path.join(small, "profile_requests.parquet"))
     jobs = [streams.score_profile_stream, streams.latest_segment_per_customer, streams.segment_history,
             streams.stream_segment_counts_hourly, streams.predictions_json_export]
