@@ -36,6 +36,9 @@ END, SPACE = b"\n", b" "
 #: Bytes that can occur: all but the white space that the texts no longer have.
 ALPHABET = 256 - 4
 BLOCK_BYTES = 8_000_000
+#: Blocks in a file.  Parquet holds the rows of a file in memory until it has checked
+#: their size, which it does not do before the hundredth, and reads them at once.
+FILE_BLOCKS = 4
 #: Positions of a block that are worked on together, which bounds memory.
 AT_ONCE = 1_000_000
 #: Blocks for each shard of the trie, most shards, and counts merged at a time.
@@ -317,7 +320,7 @@ def score_texts(documents: DataFrame, held_out: Column, block_bytes: int = BLOCK
     blocks = materialise(
         documents.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                          F.col("text").cast("binary").alias("text")).mapInArrow(lambda x: _blocks(x, block_bytes), BLOCK_SCHEMA),
-        scratch_path(spark, "text-blocks"), compression="zstd")
+        scratch_path(spark, "text-blocks"), compression="zstd", maxRecordsPerFile=FILE_BLOCKS)
     count = blocks.count()
     if not count:
         return spark.createDataFrame([], schema)

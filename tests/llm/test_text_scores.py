@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from segmentum.llm import text_scores
 from segmentum.llm.text_scores import ALPHABET, ORDER, score_texts
+from segmentum.sources import storage
 
 HELD_OUT = "doc_id % 7 = 2"
 
@@ -69,6 +70,19 @@ def test_held_out_bytes_cost_less_than_by_their_frequency(corpus):
     assert sum(r.score for r in rows) > 0.9 * sum(n * math.log10(n / size) for n in counts.values())
 
 
+def test_few_blocks_are_written_and_read_at_once(corpus, monkeypatch):
+    written = []
+
+    def keep(df, path, **options):
+        written.append(storage.materialise(df, path, **options))
+        return written[-1]
+
+    monkeypatch.setattr(text_scores, "materialise", keep)
+    score_texts(corpus.limit(200).coalesce(1), F.expr(HELD_OUT), 3000)
+    blocks = written[0].groupBy(F.input_file_name()).count().agg(F.sum("count"), F.max("count")).first()
+    assert blocks[0] > 20 and blocks[1] <= text_scores.FILE_BLOCKS
+
+
 def test_long_texts_and_no_texts(odd_documents, no_documents):
     assert score_texts(odd_documents, F.expr(HELD_OUT)).where("score < 0").count() == odd_documents.count()
     assert score_texts(no_documents, F.expr(HELD_OUT)).count() == 0
