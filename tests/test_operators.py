@@ -168,6 +168,13 @@ def test_exact_silhouette_returns_few_sums_per_tile(spark):
     assert tiles.count() >= 30 and evaluation._tile_sums(tiles, used, 3).count() <= 3 * tiles.count()
 
 
+def _blobs(spark):
+    rng = np.random.default_rng(9)
+    pts, labels = rng.normal(size=(600, 3)) * [1e4, 10, 1], rng.integers(0, 3, 600)
+    rows = [(i, *map(float, p), int(c)) for i, (p, c) in enumerate(zip(pts, labels, strict=True))]
+    return pts, labels, spark.createDataFrame(rows, "ID bigint, a double, b double, c double, label int")
+
+
 def test_silhouette_of_one_used_cluster_is_null(spark):
     df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0)], "ID bigint, x double, label int")
     got = evaluation.silhouette_exact(df, "ID", ["x"], [evaluation.Labelling("label", (0, 1))]).first()
@@ -185,6 +192,15 @@ def test_pca_matches_numpy_eigenvalues(spark):
         assert comp[np.argmax(np.abs(comp))] > 0
 
 
+def test_fits_side_by_side_are_those_of_each_k(spark):
+    df = _blobs(spark)[2]
+    fits = clustering.fit_each(df, ["b", "c"], [2, 3, 5], seed=42)
+    assert list(fits) == [2, 3, 5]
+    for k, fit in fits.items():
+        alone = clustering.fit_kmeans(df, ["b", "c"], k, seed=42)
+        assert fit.members == alone.members and fit.inertia == pytest.approx(alone.inertia)
+
+
 def test_kmeans_recovers_blobs_and_satisfies_its_laws(spark):
     rng = np.random.default_rng(3)
     centres = np.array([[0, 0], [10, 10], [-10, 10]])
