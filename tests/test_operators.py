@@ -175,6 +175,23 @@ def _blobs(spark):
     return pts, labels, spark.createDataFrame(rows, "ID bigint, a double, b double, c double, label int")
 
 
+@pytest.mark.parametrize("read_rows", [1000, 200])
+def test_exact_silhouette_returns_one_row_of_sums_for_each_part_that_is_read(spark, monkeypatch, read_rows):
+    pts, labels, df = _blobs(spark)
+    rows, tile_sums = [], evaluation._tile_sums
+
+    def counted(tiles, *args):
+        found = tile_sums(tiles, *args)
+        rows.append(found.count() / tiles.count())
+        return found
+
+    monkeypatch.setattr(evaluation, "_tile_sums", counted)
+    monkeypatch.setattr(evaluation, "READ_ROWS", read_rows, raising=False)
+    got = evaluation.silhouette_exact(df, "ID", ["a", "b", "c"], [evaluation.Labelling("label", (0, 1, 2))], tile_rows=30).first()
+    assert got["silhouette"] == pytest.approx(_brute_silhouette(pts, labels), abs=1e-9)
+    assert rows[0] <= math.ceil(600 / read_rows)
+
+
 def test_silhouette_of_one_used_cluster_is_null(spark):
     df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0)], "ID bigint, x double, label int")
     got = evaluation.silhouette_exact(df, "ID", ["x"], [evaluation.Labelling("label", (0, 1))]).first()
