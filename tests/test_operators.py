@@ -192,6 +192,16 @@ def test_exact_silhouette_returns_one_row_of_sums_for_each_part_that_is_read(spa
     assert rows[0] <= math.ceil(600 / read_rows)
 
 
+def test_tasks_of_the_sampled_silhouette_do_not_grow_in_number_with_the_points(spark, monkeypatch):
+    pts, labels, df = _blobs(spark)
+    parts, repartition = [], type(df).repartition
+    monkeypatch.setattr(type(df), "repartition", lambda self, *args: parts.append(args[0]) or repartition(self, *args))
+    monkeypatch.setattr(evaluation, "SAMPLED_ROWS", 2)
+    got = evaluation.silhouette_sampled(df, "ID", ["a", "b", "c"], evaluation.Labelling("label", (0, 1, 2))).first()
+    assert got["silhouette"] == pytest.approx(_brute_silhouette(pts, labels), abs=1e-9)
+    assert max(parts) <= 8 * spark.sparkContext.defaultParallelism
+
+
 def test_silhouette_of_one_used_cluster_is_null(spark):
     df = spark.createDataFrame([(1, 0.0, 0), (2, 1.0, 0)], "ID bigint, x double, label int")
     got = evaluation.silhouette_exact(df, "ID", ["x"], [evaluation.Labelling("label", (0, 1))]).first()
