@@ -37,6 +37,21 @@ def test_work_grows_slower_than_the_pairs(monkeypatch):
     assert work[1] < 8 * work[0]  # all pairs would be 16 times as many
 
 
+def test_near_groups_count_as_a_whole_if_others_leave_room():
+    # Made-up points on a line, in 200 groups of neighbours.
+    x = np.sort(np.random.default_rng(3).uniform(0, 1000, 10_000))[:, None]
+    groups = x.reshape(200, 50, 1)
+    counts, means, variances = np.full(200, 50), groups.mean(axis=1), groups.var(axis=1).sum(axis=1)
+    own = groups[100]
+    wide = silhouette_bound.wide_groups(own.min(axis=0), own.max(axis=0), counts, means, variances, 0.01)
+    assert not wide.any()
+    sums, exact = silhouette_bound._whole_sums(own, counts, means, variances).sum(axis=1), plain_sums(own, x)
+    assert (np.abs(sums - exact) <= 0.01 * exact).all()
+    # By themselves, the nearest ones are too wide.
+    assert silhouette_bound.wide_groups(own.min(axis=0), own.max(axis=0), counts[99:102], means[99:102],
+                                        variances[99:102], 0.01).any()
+
+
 @pytest.mark.parametrize("error", [0.2, 0.02])
 def test_silhouette_is_within_its_error(spark, error):
     # Made-up clusters of unequal width, one point far away and many equal points.
