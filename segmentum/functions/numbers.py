@@ -15,6 +15,19 @@ def strip_text(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def plain_number(text: Column, kind: str) -> Column:
+    """The finite `double` or `bigint` that `text` is the usual form of, else NULL.
+
+    Most numbers are written that way, and need no patterns to be checked.
+    """
+    value = text.try_cast(kind)
+    plain = F.when(value.cast("string") == text, value)
+    if kind != "double":
+        return plain
+    finite = F.when(F.abs(plain) < F.lit(float("inf")), plain)
+    return F.coalesce(finite, plain_number(text, "bigint").cast("double"))
+
+
 def finite_decimal(text: Column, stripped: bool = False) -> Column:
     """The double written by `text`, or NULL unless it is a finite decimal.
 

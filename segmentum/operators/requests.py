@@ -8,13 +8,16 @@ No Python runs per row.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from segmentum import config
 from segmentum.functions.dates import seconds_between, utc_day
-from segmentum.functions.numbers import finite_decimal, strip_text, whole_number
+from segmentum.functions.numbers import finite_decimal, plain_number, strip_text, whole_number
 
 # Body fields in request order; the two money fields are decimals, the others
 # are whole-number counts.
@@ -49,34 +52,38 @@ def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
     may be sent as text.  Extra keys are ignored.  Typed fields are NULL unless
     the body is valid; `error` is NULL exactly when it is valid.
 
-    The work is staged in separate projections (parse once, strip each field
-    once, then type and check), so the JSON parser and the text clean-up run
-    once per row rather than once per reference.
+    The work is staged in separate projections (parse once, then type, then
+    check), so the JSON parser runs once per row rather than once per reference.
+    Numbers in their usual form need no clean-up of their text.
     """
     # As the only element of an array, a body can hold nothing besides its object.
     listed = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), BODY_SCHEMA,
                          {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     parsed = df.withColumn("_list", listed).withColumn("_body", F.get("_list", F.lit(0)))
-    texts = parsed.withColumns({
+    numbers = parsed.withColumns({
         "_object": F.coalesce((F.size("_list") == 1) & F.col("_body").isNotNull()
                               & F.regexp_like(F.col(body), F.lit(r"^\s*\{")), F.lit(False)),
-        **{f"_raw_{f}": F.col(f"_body.{f}") for f in BODY_FIELDS},
-        **{f"_txt_{f}": strip_text(F.col(f"_body.{f}")) for f in BODY_FIELDS},
-    }).drop("_body", "_list")
-    values = texts.withColumns({
-        f"_val_{f}": (finite_decimal(F.col(f"_txt_{f}"), stripped=True) if f in DECIMAL_FIELDS
-                      else whole_number(F.col(f"_txt_{f}"), stripped=True))
-        for f in BODY_FIELDS
+        **{f"_num_{f}": plain_number(F.col(f"_body.{f}"), "double" if f in DECIMAL_FIELDS else "bigint")
+           for f in BODY_FIELDS},
+    }).drop("_list")
+    # The few bodies with other texts have all of them cleaned and checked.
+    others = F.transform(F.transform(F.array(*[F.col(f"_body.{f}") for f in BODY_FIELDS]), strip_text),
+                         lambda x: F.struct(finite_decimal(x, stripped=True).alias("decimal"),
+                                            whole_number(x, stripped=True).alias("whole")))
+    unusual = reduce(or_, [F.col(f"_num_{f}").isNull() & F.col(f"_body.{f}").isNotNull() for f in BODY_FIELDS])
+    values = numbers.withColumn("_others", F.when(unusual, others)).withColumns({
+        f"_val_{f}": F.coalesce(f"_num_{f}", F.get("_others", F.lit(i))["decimal" if f in DECIMAL_FIELDS else "whole"])
+        for i, f in enumerate(BODY_FIELDS)
     })
     problems = []
     for f in BODY_FIELDS:
         kind = "a finite number" if f in DECIMAL_FIELDS else "a finite whole number"
-        problems.append(F.when(F.col(f"_raw_{f}").isNull(), F.lit(f"{f}: missing or null"))
+        problems.append(F.when(F.col(f"_body.{f}").isNull(), F.lit(f"{f}: missing or null"))
                         .when(F.col(f"_val_{f}").isNull(), F.lit(f"{f}: not {kind}")))
     error = F.when(~F.col("_object"), F.lit("body: not a JSON object")).otherwise(F.coalesce(*problems))
     checked = values.withColumn("error", error).withColumn("valid", F.col("error").isNull())
     out = checked.withColumns({f: F.when(F.col("valid"), F.col(f"_val_{f}")) for f in BODY_FIELDS})
-    helpers = [c for c in out.columns if c.startswith(("_raw_", "_txt_", "_val_"))] + ["_object"]
+    helpers = [c for c in out.columns if c.startswith(("_num_", "_val_"))] + ["_object", "_body", "_others"]
     return out.drop(*helpers)
 
 

@@ -142,9 +142,10 @@ def standardised_features(model: SegmentModel) -> list[Column]:
 
 def assign_segments(df: DataFrame, model: SegmentModel) -> DataFrame:
     """Add model_id, segment_id and spend_rank to rows holding the model's features."""
-    z = standardised_features(model)
-    segment = nearest_center(z, model.centers)
-    return (df.withColumn("segment_id", segment)
+    # In a projection of their own, they are computed once and not for every centre.
+    z = {f"_z_{i}": c for i, c in enumerate(standardised_features(model))}
+    segment = nearest_center([F.col(c) for c in z], model.centers)
+    return (df.withColumns(z).withColumn("segment_id", segment).drop(*z)
             .withColumns({"model_id": F.lit(model.model_id).cast("bigint"),
                           "spend_rank": rank_lookup(F.col("segment_id"), model.spend_rank)}))
 

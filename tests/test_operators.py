@@ -2,13 +2,17 @@
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from segmentum.functions.numbers import finite_decimal, plain_number, whole_number
 from segmentum.operators import (cleaning, clustering, evaluation, features, profiling, requests,
                                  scaling, selection)
+from segmentum.plans.requests import score_parsed
+from segmentum.plans.segments import saved_model, segment_catalog
 from segmentum.sources.tables import MARKETING_COLUMNS, ddl
 
 # Seven made-up customers covering the cleaning and feature edge cases.
@@ -295,3 +299,28 @@ def test_request_bodies_are_validated_field_by_field(spark):
         assert rows[k]["error"] == "body: not a JSON object"
     assert all((r["error"] is None) == r["valid"] for r in rows.values())
     assert math.isclose(rows[1]["income"], 58400.0)
+
+
+def test_numbers_of_any_form_are_read_alike(spark):
+    # Made-up texts of numbers, in their usual form and in others.
+    texts = ["45", " 45\n", "45.0", "4.5e1", "+45", "-0", "045", "45.5", "\x0145", "1e400", "NaN", "Infinity", "1d", "", None,
+             "9223372036854775807", "9223372036854775808", "67407.0", "1.0E10"]
+    df = spark.createDataFrame([(x,) for x in texts], "text string")
+    for kind, read in (("double", finite_decimal), ("bigint", whole_number)):
+        rows = df.select(plain_number(F.col("text"), kind).alias("plain"), read(F.col("text")).alias("read")).collect()
+        assert all(r["plain"] in (None, r["read"]) for r in rows)
+        assert rows[0]["plain"] == 45
+
+
+def test_requests_are_scored_by_code_that_java_compiles(spark, small, capsys):
+    # Java only interprets methods of more than 8,000 bytes, which takes several times as long.
+    parsed = requests.parse_distinct(spark.read.parquet(f"{small}/profile_requests.parquet"))
+    model = saved_model(spark, small)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        score_parsed(parsed, model, segment_catalog(spark, small)).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
